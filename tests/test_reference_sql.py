@@ -1,0 +1,39 @@
+"""Each job compared with its reference SQL over the sf0.01 tables."""
+
+import pytest
+
+from stratum.jobs import gold as gold_jobs
+from stratum.jobs import landing as landing_jobs
+from stratum.jobs import silver as silver_jobs
+from tests.compare import assert_same, duck
+from tests.conftest import data_dir
+
+CASES = [
+    (silver_jobs.classify_orders, silver_jobs.CLASSIFY_ORDERS_SQL),
+    (silver_jobs.flagship_category_sales, silver_jobs.FLAGSHIP_CATEGORY_SALES_SQL),
+    (silver_jobs.bronze_to_silver, silver_jobs.BRONZE_TO_SILVER_SQL),
+    (silver_jobs.rejection_reason_counts, silver_jobs.REJECTION_REASON_COUNTS_SQL),
+    (silver_jobs.dq_report_by_file, silver_jobs.DQ_REPORT_BY_FILE_SQL),
+    (silver_jobs.product_dimension, silver_jobs.PRODUCT_DIMENSION_SQL),
+    (silver_jobs.normalize_status, silver_jobs.NORMALIZE_STATUS_SQL),
+    (silver_jobs.bronze_load_manifest, silver_jobs.BRONZE_LOAD_MANIFEST_SQL),
+    (gold_jobs.category_sales, gold_jobs.CATEGORY_SALES_SQL),
+    (gold_jobs.silver_to_gold, gold_jobs.DAILY_PRODUCT_SALES_SQL),
+    (gold_jobs.brand_sales, gold_jobs.BRAND_SALES_SQL),
+    (gold_jobs.monthly_category_sales, gold_jobs.MONTHLY_CATEGORY_SALES_SQL),
+    (gold_jobs.daily_distinct_customers, gold_jobs.DAILY_DISTINCT_CUSTOMERS_SQL),
+    (gold_jobs.category_sales_rollup, gold_jobs.CATEGORY_SALES_ROLLUP_SQL),
+    (gold_jobs.product_sales_summary, gold_jobs.PRODUCT_SALES_SUMMARY_SQL),
+    (gold_jobs.gold_top_products, gold_jobs.GOLD_TOP_PRODUCTS_SQL),
+    (gold_jobs.category_day_over_day, gold_jobs.CATEGORY_DAY_OVER_DAY_SQL),
+    (gold_jobs.gold_sales_trend, gold_jobs.GOLD_SALES_TREND_SQL),
+    (gold_jobs.late_arrival_profile, gold_jobs.LATE_ARRIVAL_PROFILE_SQL),
+    (landing_jobs.load_date_from_path_report, landing_jobs.LOAD_DATE_FROM_PATH_SQL),
+]
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql(spark, job, sql, sf):
+    root = data_dir(sf)
+    assert_same(job(spark, root), duck(root), sql)
