@@ -23,7 +23,7 @@ def lookup_left_join(fact: DataFrame, dim: DataFrame, key: str, defaults: dict[s
     if hot:
         k = F.col(key)
         row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
-        fact_s = fact.withColumn("_salt", F.when(k.isin(hot), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)))
+        fact_s = fact.withColumn("_salt", F.when(k.isin(hot), F.pmod(row_hash, F.lit(salts)).cast("int")).otherwise(F.lit(0)))
         # Hot keys are at most a bounded list, so replicating their dimension
         # rows ``salts`` times adds at most len(hot) * salts rows.
         replicas = F.when(F.col(key).isin(hot), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))

@@ -53,3 +53,14 @@ def write_gold(curated: DataFrame, daily_path: str, category_path: str,
 
 def read_gold(spark: SparkSession, path: str, schema=schemas.CATEGORY_SALES) -> DataFrame:
     return storage.read_layer(spark, path, schema)
+
+
+def refresh_dates(spark: SparkSession, curated_path: str, daily_path: str, category_path: str,
+                  changed: DataFrame) -> None:
+    """Recompute the order dates present in ``changed`` (such as newly appended
+    curated rows) from all of silver and replace only those partitions. The
+    dates are matched by a semi-join, so they never pass through the driver."""
+    touched = countable_rows(changed).select("order_date").distinct()
+    curated = read_curated(spark, curated_path).join(touched, "order_date", "left_semi")
+    storage.overwrite_partitioned(daily_product_sales(curated), daily_path, "order_date", dynamic=True)
+    storage.overwrite_partitioned(category_sales(curated), category_path, "order_date", dynamic=True)

@@ -62,9 +62,10 @@ def arrival_order() -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in ARRIVAL + ORDER_TIE_BREAK]
 
 
-def rank_orders(prepared: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
+def rank_orders(prepared: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROWS,
+                hot: list | None = None) -> DataFrame:
     """Adds ``dup_rank``: each order id's rows numbered by arrival."""
-    return arrival_rank(prepared, "order_id", arrival_order(), "dup_rank", hot_rows=hot_rows)
+    return arrival_rank(prepared, "order_id", arrival_order(), "dup_rank", hot_rows=hot_rows, hot=hot)
 
 
 def order_rules(rank_col: str = "dup_rank") -> list[Rule]:
@@ -85,10 +86,22 @@ def order_rules(rank_col: str = "dup_rank") -> list[Rule]:
     ]
 
 
-def classify_orders(bronze: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
+def classify_orders(bronze: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROWS,
+                    hot: list | None = None) -> DataFrame:
     """Every bronze row with its ids after blank handling, ``dup_rank`` and
     ``rejection_reason`` (NULL when the row passes all ten rules)."""
-    return classify(rank_orders(prepare_orders(bronze), hot_rows), order_rules())
+    return classify(rank_orders(prepare_orders(bronze), hot_rows, hot), order_rules())
+
+
+def hot_order_keys(bronze: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROWS) -> tuple[list, list]:
+    """(order ids, product ids) that may each hold more than ``hot_rows`` bronze
+    rows. One row count of the scan decides whether any key can be hot at all;
+    only then is a one-pass frequent-items summary taken."""
+    if hot_rows is None:
+        return [], []
+    prepared = prepare_orders(bronze)
+    n = bronze.count()
+    return hot_keys(prepared, "order_id", hot_rows, n), hot_keys(prepared, "product_id", hot_rows, n)
 
 
 def rule_breaks(ranked: DataFrame) -> DataFrame:
@@ -148,10 +161,11 @@ def curate(accepted: DataFrame, lookup: DataFrame, run_id: str, hot: list | None
 def silver_frames(bronze_orders: DataFrame, bronze_products: DataFrame, run_id: str,
                   hot_rows: int | None = DEFAULT_HOT_ROWS) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(classified, curated, rejected) without writing anything."""
-    classified = classify_orders(bronze_orders.select(*BRONZE_ORDER_COLUMNS), hot_rows)
+    orders = bronze_orders.select(*BRONZE_ORDER_COLUMNS)
+    hot_ids, hot_products = hot_order_keys(orders, hot_rows)
+    classified = classify_orders(orders, hot_rows, hot=hot_ids)
     accepted = classified.where(F.col("rejection_reason").isNull())
-    hot = hot_keys(accepted, "product_id", hot_rows) if hot_rows is not None else None
-    curated = curate(accepted, product_lookup(bronze_products), run_id, hot=hot)
+    curated = curate(accepted, product_lookup(bronze_products), run_id, hot=hot_products)
     return classified, curated, quarantine(classified, run_id)
 
 
@@ -190,3 +204,66 @@ def classify_increment(history: DataFrame, new_rows: DataFrame,
               .withColumn("dup_rank", (F.col("dup_rank") + F.coalesce(F.col("_seen"), F.lit(0))).cast("int"))
               .drop("_seen"))
     return classify(ranked, order_rules())
+
+
+def classify_new_rows(history: DataFrame, new_rows: DataFrame,
+                      hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Classify ``new_rows`` exactly as one batch run over history plus new rows
+    would, wherever the new rows fall in arrival order.
+
+    Only history rows whose order id occurs among the new rows can change a
+    new row's rank, so the history is first reduced by a semi-join on the new
+    ids and only that part is ranked together with the new rows."""
+    new_p = prepare_orders(new_rows.select(*BRONZE_ORDER_COLUMNS)).withColumn("_new", F.lit(True))
+    hist_p = prepare_orders(history.select(*BRONZE_ORDER_COLUMNS))
+    ids = new_p.where(F.col("order_id").isNotNull()).select("order_id").distinct()
+    related = hist_p.join(ids, "order_id", "left_semi").withColumn("_new", F.lit(False))
+    ranked = rank_orders(new_p.unionByName(related), hot_rows)
+    return classify(ranked, order_rules()).where(F.col("_new")).drop("_new")
+
+
+def curate_new_rows(history: DataFrame, new_rows: DataFrame, products: DataFrame, run_id: str,
+                    hot_rows: int | None = DEFAULT_HOT_ROWS) -> tuple[DataFrame, DataFrame]:
+    """(curated, rejected) rows of ``new_rows`` only, deduplicated against all of
+    ``history``; ``products`` is the whole product history."""
+    classified = classify_new_rows(history, new_rows, hot_rows)
+    accepted = classified.where(F.col("rejection_reason").isNull())
+    return curate(accepted, product_lookup(products), run_id), quarantine(classified, run_id)
+
+
+def append_new_loads(spark: SparkSession, history: DataFrame, new_rows: DataFrame, products: DataFrame,
+                     curated_path: str, rejected_path: str, run_id: str) -> DataFrame:
+    """Append the curated and rejected rows of newly arrived loads to silver and
+    return the curated rows appended (persisted; unpersist when done).
+
+    Use for loads that arrive after every stored load; a load that sorts
+    before stored ones can displace earlier winners and needs ``bronze_to_silver``."""
+    curated, rejected = curate_new_rows(history, new_rows, products, run_id)
+    curated = curated.persist(StorageLevel.MEMORY_AND_DISK)
+    storage.append_partitioned(curated, curated_path, "load_date", rebalance=True)
+    storage.append_partitioned(rejected, rejected_path, "load_date", rebalance=True)
+    return curated
+
+
+def bring_up_to_date(spark: SparkSession, bronze_orders_path: str, bronze_products_path: str,
+                     curated_path: str, rejected_path: str, run_id: str, new_load_dates: list[str | None]) -> str:
+    """Update silver after the named loads were added to bronze.
+
+    When every new load sorts after every load already in silver, only the new
+    rows are classified and appended. A load that sorts earlier (a backfill or
+    a NULL load date) can displace earlier winners, so silver is rebuilt; that
+    also clears partitions left without rows. Returns 'appended' or 'rebuilt'."""
+    stored = storage.read_layer(spark, curated_path, schemas.CURATED_ORDERS).select("load_date").unionByName(
+        storage.read_layer(spark, rejected_path, schemas.REJECTED_ORDERS).select("load_date"))
+    latest = stored.agg(F.max("load_date").alias("m"), F.count(F.when(F.col("load_date").isNull(), 1)).alias("n"))
+    row = latest.collect()[0]
+    all_later = row["m"] is None or all(d is not None and d > row["m"] for d in new_load_dates)
+    if not all_later:
+        bronze_to_silver(spark, bronze_orders_path, bronze_products_path, curated_path, rejected_path, run_id)
+        return "rebuilt"
+    bronze = read_bronze_orders(spark, bronze_orders_path)
+    is_new = F.col("load_date").isin([d for d in new_load_dates if d is not None])
+    curated = append_new_loads(spark, bronze.where(~is_new), bronze.where(is_new),
+                               read_bronze_products(spark, bronze_products_path), curated_path, rejected_path, run_id)
+    curated.unpersist()
+    return "appended"

@@ -139,3 +139,10 @@ def parse_products(lines: DataFrame, line_col: str = "line") -> DataFrame:
     values = {name: F.when(obj, text_field(name)) for name in PRODUCT_FIELDS}
     df = df.withColumn("is_object", obj).withColumns(values)
     return df.withColumn("_corrupt_record", F.when(~F.col("is_object"), F.col(line_col))).drop(_V)
+
+
+def scan_orders(spark: SparkSession, root: str, sub: str = "raw/orders") -> DataFrame:
+    """Raw order records of the files under ``root/sub`` with the declared
+    fields, the malformed text, and each line's path relative to ``root``."""
+    parsed = parse_orders(read_lines(spark, root, sub))
+    return parsed.select(*ORDER_FIELDS, "_corrupt_record", "file_path")
