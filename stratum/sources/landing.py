@@ -23,6 +23,22 @@ _NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
 _V = "_v"
 
 
+def _decoded(c: Column) -> Column:
+    # Metadata paths are URL-encoded; '+' is literal in a path, so keep it.
+    return F.url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))
+
+
+def line_columns(spark: SparkSession, root: str) -> list[Column]:
+    """``file_path`` (relative to ``root``), ``file_name`` and ``line`` from a
+    text scan's ``value`` and file metadata."""
+    prefix = filesystem.qualified(spark, root.rstrip("/")).rstrip("/") + "/"
+    decoded = _decoded(F.col("_metadata.file_path"))
+    rel = F.when(decoded.startswith(F.lit(prefix)),
+                 F.substring(decoded, len(prefix) + 1, 1 << 30)).otherwise(decoded)
+    return [rel.alias("file_path"), _decoded(F.col("_metadata.file_name")).alias("file_name"),
+            F.col("value").alias("line")]
+
+
 def read_lines(spark: SparkSession, root: str, sub: str | None = None) -> DataFrame:
     """Non-blank lines of every file under ``root`` (or ``root/sub``), with
     ``file_path`` relative to ``root`` and the file's name."""
@@ -30,15 +46,8 @@ def read_lines(spark: SparkSession, root: str, sub: str | None = None) -> DataFr
     src = f"{base}/{sub.strip('/')}" if sub else base
     if not filesystem.has_data_files(spark, src):
         return spark.createDataFrame([], "file_path string, file_name string, line string")
-    prefix = filesystem.qualified(spark, base).rstrip("/") + "/"
     raw = spark.read.option("recursiveFileLookup", "true").text(src)
-    # Metadata paths are URL-encoded; '+' is literal in a path, so keep it.
-    decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    rel = F.when(decoded.startswith(F.lit(prefix)),
-                 F.substring(decoded, len(prefix) + 1, 1 << 30)).otherwise(decoded)
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return (raw.select(rel.alias("file_path"), name.alias("file_name"), F.col("value").alias("line"))
-            .where(~F.col("line").rlike(r"^\s*$")))
+    return non_blank(raw.select(*line_columns(spark, base)))
 
 
 def non_blank(lines: DataFrame, line_col: str = "line") -> DataFrame:
