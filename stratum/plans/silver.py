@@ -267,3 +267,50 @@ def bring_up_to_date(spark: SparkSession, bronze_orders_path: str, bronze_produc
                                read_bronze_products(spark, bronze_products_path), curated_path, rejected_path, run_id)
     curated.unpersist()
     return "appended"
+
+
+def replay_loads(spark: SparkSession, bronze_orders: DataFrame, bronze_products: DataFrame,
+                 curated_path: str, rejected_path: str, seen_path: str, run_id: str) -> None:
+    """Curate bronze one load date at a time in arrival order (NULL first).
+
+    Each step ranks its rows after every earlier step's rows of the same id:
+    the ids seen so far are kept as a table of per-step counts, so a step reads
+    only its own rows and the counts of their ids. Its product lookup holds the
+    products whose first complete record arrived in a load not after the step's.
+    Every step replaces only its own load-date partitions, so a failed step is
+    simply run again."""
+    from stratum.operators.quality import classify
+
+    lookup = product_lookup(bronze_products, keep=PRODUCT_COLUMNS + ["load_date"]) \
+        .withColumnRenamed("load_date", "_product_load").persist(StorageLevel.MEMORY_AND_DISK)
+    # Load dates are a calendar-bounded list (one per arrival day).
+    loads = [r[0] for r in bronze_orders.select("load_date").distinct().collect()]
+    loads.sort(key=lambda d: (d is not None, d or ""))
+    seen_schema = "order_id string, _seen bigint, load_date string"
+    for load in loads:
+        step_rows = bronze_orders.where(F.col("load_date").eqNullSafe(F.lit(load)))
+        prepared = prepare_orders(step_rows.select(*BRONZE_ORDER_COLUMNS))
+        ranked = rank_orders(prepared)
+        seen = storage.read_layer(spark, seen_path, spark.createDataFrame([], seen_schema).schema)
+        if load is None:
+            seen = seen.where(F.lit(False))
+        else:
+            seen = seen.where(F.col("load_date").isNull() | (F.col("load_date") < load))
+        counts = seen.groupBy("order_id").agg(F.sum("_seen").alias("_seen"))
+        ranked = (ranked.join(counts, "order_id", "left")
+                  .withColumn("dup_rank", (F.col("dup_rank") + F.coalesce(F.col("_seen"), F.lit(0))).cast("int"))
+                  .drop("_seen"))
+        classified = classify(ranked, order_rules()).persist(StorageLevel.MEMORY_AND_DISK)
+        visible = F.col("_product_load").isNull() if load is None else (
+            F.col("_product_load").isNull() | (F.col("_product_load") <= load))
+        step_lookup = lookup.where(visible).drop("_product_load")
+        accepted = classified.where(F.col("rejection_reason").isNull())
+        storage.overwrite_partitioned(curate(accepted, step_lookup, run_id), curated_path, "load_date",
+                                      dynamic=True, rebalance=False)
+        storage.overwrite_partitioned(quarantine(classified, run_id), rejected_path, "load_date",
+                                      dynamic=True, rebalance=False)
+        ids = (classified.where(F.col("order_id").isNotNull()).groupBy("order_id")
+               .agg(F.count(F.lit(1)).alias("_seen")).withColumn("load_date", F.lit(load).cast("string")))
+        storage.overwrite_partitioned(ids, seen_path, "load_date", dynamic=True, rebalance=False)
+        classified.unpersist()
+    lookup.unpersist()
