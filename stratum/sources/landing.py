@@ -59,8 +59,9 @@ def with_variant(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return lines.withColumn(_V, F.try_parse_json(F.col(line_col)))
 
 
-def is_object() -> Column:
-    return F.coalesce(F.startswith(F.schema_of_variant(F.col(_V)), F.lit("OBJECT")), F.lit(False))
+def is_object(line_col: str = "line") -> Column:
+    """Valid JSON text that starts with '{' (after white space) is an object."""
+    return F.col(_V).isNotNull() & F.col(line_col).rlike(r"^\s*\{")
 
 
 def _field(name: str) -> Column:
@@ -113,41 +114,74 @@ def raw_value_text(name: str) -> Column:
     return _text(name)
 
 
+def _staged_fields(df: DataFrame, names: list[str], line_col: str) -> DataFrame:
+    """Parses each line once and extracts every named field's value and type
+    name once, as their own columns, so later conversions reuse them."""
+    df = df.withColumn(_V, F.try_parse_json(F.col(line_col)))
+    # Valid JSON text that starts with '{' is an object; no full type walk needed.
+    obj = F.col(_V).isNotNull() & F.col(line_col).rlike(r"^\s*\{")
+    df = df.withColumns({"is_object": obj,
+                         **{f"_f_{n}": F.try_variant_get(F.col(_V), f"$.{n}", "variant") for n in names}})
+    return df.withColumns({
+        **{f"_t_{n}": F.schema_of_variant(F.col(f"_f_{n}")) for n in names},
+        **{f"_s_{n}": F.try_variant_get(F.col(f"_f_{n}"), "$", "string") for n in names},
+    })
+
+
+def _staged_cleanup(df: DataFrame, names: list[str]) -> DataFrame:
+    return df.drop(_V, *[f"{p}{n}" for n in names for p in ("_f_", "_t_", "_s_")])
+
+
+def _num_text(n: str) -> Column:
+    t = F.col(f"_t_{n}")
+    return F.when(t.rlike(_NUMERIC_TYPE) | (t == F.lit("STRING")), F.col(f"_s_{n}"))
+
+
+def _text_value(n: str) -> Column:
+    t = F.col(f"_t_{n}")
+    return F.when(t.rlike(r"^(STRING|BOOLEAN)$") | t.rlike(_NUMERIC_TYPE), F.col(f"_s_{n}"))
+
+
+def _present(n: str) -> Column:
+    t = F.col(f"_t_{n}")
+    return t.isNotNull() & (t != F.lit("VOID"))
+
+
 def parse_orders(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Adds the seven declared order fields, ``bad_fields`` (declared fields
     that are present and non-null but did not convert, in declared order),
     ``is_object`` and ``_corrupt_record`` (the line when it is not a JSON object
     or its quantity or unit price did not convert)."""
-    df = with_variant(lines, line_col)
-    obj = is_object()
-    q, p = whole_int_field("quantity"), double_field("unit_price")
-    values = {}
-    bad = []
+    df = _staged_fields(lines, ORDER_FIELDS, line_col)
+    obj = F.col("is_object")
+    values, bad = {}, []
     for name in ORDER_FIELDS:
         if name == "quantity":
-            values[name] = F.when(obj, q)
-            bad.append(F.when(present(name) & q.isNull(), F.lit(name)))
+            v = to_whole_int(_num_text(name))
+            bad_test = _present(name) & v.isNull()
         elif name == "unit_price":
-            values[name] = F.when(obj, p)
-            bad.append(F.when(present(name) & p.isNull(), F.lit(name)))
+            v = to_declared_double(_num_text(name))
+            bad_test = _present(name) & v.isNull()
         else:
-            values[name] = F.when(obj, text_field(name))
-            bad.append(F.when(text_field_bad(name), F.lit(name)))
-    bad_fields = F.when(obj, F.filter(F.array(*bad), lambda x: x.isNotNull()))
-    df = df.withColumns({"is_object": obj, "bad_fields": bad_fields}).withColumns(values)
+            v = _text_value(name)
+            bad_test = _present(name) & F.col(f"_t_{name}").rlike(r"^(OBJECT|ARRAY)")
+        values[name] = F.when(obj, v)
+        bad.append(F.when(bad_test, F.lit(name)))
+    df = df.withColumns(values).withColumn(
+        "bad_fields", F.when(obj, F.array_compact(F.array(*bad))))
     numeric_bad = F.array_contains(F.col("bad_fields"), "quantity") | F.array_contains(F.col("bad_fields"), "unit_price")
-    corrupt = F.when(~F.col("is_object") | F.coalesce(numeric_bad, F.lit(False)), F.col(line_col))
-    return df.withColumn("_corrupt_record", corrupt).drop(_V)
+    corrupt = F.when(~obj | F.coalesce(numeric_bad, F.lit(False)), F.col(line_col))
+    return _staged_cleanup(df.withColumn("_corrupt_record", corrupt), ORDER_FIELDS)
 
 
 def parse_products(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Adds the four declared product fields, ``is_object`` and
     ``_corrupt_record`` (the line when it is not a JSON object)."""
-    df = with_variant(lines, line_col)
-    obj = is_object()
-    values = {name: F.when(obj, text_field(name)) for name in PRODUCT_FIELDS}
-    df = df.withColumn("is_object", obj).withColumns(values)
-    return df.withColumn("_corrupt_record", F.when(~F.col("is_object"), F.col(line_col))).drop(_V)
+    df = _staged_fields(lines, PRODUCT_FIELDS, line_col)
+    obj = F.col("is_object")
+    df = df.withColumns({name: F.when(obj, _text_value(name)) for name in PRODUCT_FIELDS})
+    df = df.withColumn("_corrupt_record", F.when(~obj, F.col(line_col)))
+    return _staged_cleanup(df, PRODUCT_FIELDS)
 
 
 def scan_orders(spark: SparkSession, root: str, sub: str = "raw/orders") -> DataFrame:
