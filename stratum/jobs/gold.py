@@ -380,3 +380,52 @@ SELECT CAST(CAST(load_date AS DATE) - order_date AS INTEGER) AS lateness_days, c
        count(DISTINCT order_id) AS orders
 FROM curated_orders WHERE load_date IS NOT NULL AND order_date IS NOT NULL GROUP BY 1
 """
+
+COMPLETED_CATEGORY_SALES_SQL = COUNTED_SQL + """
+SELECT order_date, category, CAST(count(DISTINCT order_id) AS INTEGER) AS total_orders,
+       CAST(sum(quantity) AS INTEGER) AS total_quantity, round(sum(order_amount), 2) AS total_sales
+FROM counted WHERE order_status = 'completed' GROUP BY order_date, category
+"""
+
+ORDER_STATUS_MIX_SQL = COUNTED_SQL + """
+SELECT order_date, order_status, count(DISTINCT order_id) AS orders, CAST(sum(quantity) AS BIGINT) AS quantity,
+       round(sum(order_amount), 2) AS sales,
+       sum(order_amount) / sum(sum(order_amount)) OVER (PARTITION BY order_date) AS sales_share
+FROM counted GROUP BY order_date, order_status
+"""
+
+CUMULATIVE_CATEGORY_SALES_SQL = COUNTED_SQL + """
+, gold AS (SELECT order_date, category, CAST(sum(quantity) AS INTEGER) AS total_quantity,
+                  round(sum(order_amount), 2) AS total_sales FROM counted GROUP BY ALL)
+SELECT order_date, category,
+       round(sum(total_sales) OVER (PARTITION BY category ORDER BY order_date), 2) AS sales_to_date,
+       CAST(sum(total_quantity) OVER (PARTITION BY category ORDER BY order_date) AS BIGINT) AS quantity_to_date
+FROM gold
+"""
+
+GOLD_CATEGORY_SHARE_SQL = COUNTED_SQL + """
+, gold AS (SELECT order_date, category, CAST(sum(quantity) AS INTEGER) AS total_quantity,
+                  round(sum(order_amount), 2) AS total_sales FROM counted GROUP BY ALL)
+SELECT category, round(sum(total_sales), 2) AS sales, CAST(sum(total_quantity) AS BIGINT) AS quantity,
+       count(*) AS days, sum(total_sales) / sum(sum(total_sales)) OVER () AS sales_share
+FROM gold GROUP BY category
+"""
+
+GOLD_SILVER_RECONCILIATION_SQL = COUNTED_SQL + """
+, gold AS (SELECT order_date, product_id, product_name, category, count(DISTINCT order_id) AS total_orders,
+                  sum(quantity) AS total_quantity FROM counted GROUP BY ALL)
+SELECT s.order_date, s.silver_rows, s.silver_quantity, g.gold_quantity, s.silver_orders, g.gold_orders
+FROM (SELECT order_date, count(*) AS silver_rows, CAST(sum(quantity) AS BIGINT) AS silver_quantity,
+             count(DISTINCT order_id) AS silver_orders FROM counted GROUP BY order_date) s
+JOIN (SELECT order_date, CAST(sum(total_quantity) AS BIGINT) AS gold_quantity,
+             CAST(sum(total_orders) AS BIGINT) AS gold_orders FROM gold GROUP BY order_date) g USING (order_date)
+"""
+
+TOP_PRODUCTS_PER_CATEGORY_DAY_SQL = COUNTED_SQL + """
+, gold AS (SELECT order_date, product_id, product_name, category, CAST(sum(quantity) AS INTEGER) AS total_quantity,
+                  round(sum(order_amount), 2) AS total_sales FROM counted GROUP BY ALL)
+SELECT order_date, category, CAST(row_number() OVER (PARTITION BY order_date, category ORDER BY total_sales DESC,
+         total_quantity DESC, product_id, product_name) AS INTEGER) AS rank,
+       product_id, product_name, total_sales, total_quantity
+FROM gold QUALIFY rank <= 3
+"""

@@ -356,3 +356,60 @@ SELECT load_date, source_file_name, count(*) AS rows, count(DISTINCT pipeline_ru
        count(DISTINCT pipeline_run_id) > 1 AS repeated
 FROM bronze_orders GROUP BY load_date, source_file_name
 """
+
+RULE_VIOLATIONS_SQL = PREPARED_ORDERS_SQL + """
+SELECT k_order_id AS order_id, source_file_name, load_date, ingestion_timestamp, rule FROM (
+  SELECT *, unnest([
+    CASE WHEN k_order_id IS NULL THEN 'NULL_ORDER_ID' END,
+    CASE WHEN k_customer_id IS NULL THEN 'NULL_CUSTOMER_ID' END,
+    CASE WHEN k_product_id IS NULL THEN 'NULL_PRODUCT_ID' END,
+    CASE WHEN order_ts IS NULL THEN 'INVALID_ORDER_DATE' END,
+    CASE WHEN quantity IS NULL THEN 'NULL_QUANTITY' END,
+    CASE WHEN quantity <= 0 THEN 'INVALID_QUANTITY' END,
+    CASE WHEN unit_price IS NULL THEN 'NULL_UNIT_PRICE' END,
+    CASE WHEN unit_price <= 0 THEN 'INVALID_UNIT_PRICE' END,
+    CASE WHEN status_std NOT IN ('completed', 'pending', 'cancelled') THEN 'INVALID_ORDER_STATUS' END,
+    CASE WHEN k_order_id IS NOT NULL AND dup_rank > 1 THEN 'DUPLICATE_ORDER_ID' END]) AS rule
+  FROM ranked)
+WHERE rule IS NOT NULL
+"""
+
+COMPLETE_PRODUCTS_SQL = """
+SELECT product_id, product_name, category, brand, source_file_name, ingestion_timestamp, load_date, pipeline_run_id
+FROM bronze_products
+WHERE trim(product_id, ' ') <> '' AND trim(product_name, ' ') <> '' AND trim(category, ' ') <> ''
+  AND trim(brand, ' ') <> ''
+"""
+
+DROPPED_PRODUCTS_SQL = """
+SELECT product_id, source_file_name, load_date, CASE
+    WHEN product_id IS NULL OR trim(product_id, ' ') = '' THEN 'product_id'
+    WHEN product_name IS NULL OR trim(product_name, ' ') = '' THEN 'product_name'
+    WHEN category IS NULL OR trim(category, ' ') = '' THEN 'category'
+    WHEN brand IS NULL OR trim(brand, ' ') = '' THEN 'brand' END AS missing
+FROM bronze_products
+WHERE missing IS NOT NULL
+"""
+
+DUPLICATE_ORDER_REPORT_SQL = PREPARED_ORDERS_SQL + """
+SELECT k_order_id AS order_id, count(*) AS copies, count(DISTINCT (load_date, source_file_name)) AS files,
+       min(load_date) AS first_load_date, max(load_date) AS last_load_date,
+       count(DISTINCT (k_customer_id, k_product_id, order_date, quantity, unit_price, order_status)) > 1 AS conflicting
+FROM prepared WHERE k_order_id IS NOT NULL GROUP BY k_order_id HAVING count(*) > 1
+"""
+
+LOST_CORRECTED_RESENDS_SQL = PREPARED_ORDERS_SQL + """
+SELECT f.k_order_id AS order_id, f.rejection_reason AS first_reason, f.load_date AS first_load_date,
+       CAST(r.dup_rank AS INTEGER) AS resend_rank, r.load_date AS resend_load_date
+FROM classified f
+JOIN (SELECT k_order_id, dup_rank, load_date FROM classified WHERE rejection_reason = 'DUPLICATE_ORDER_ID'
+      QUALIFY row_number() OVER (PARTITION BY k_order_id ORDER BY dup_rank) = 1) r ON r.k_order_id = f.k_order_id
+WHERE f.dup_rank = 1 AND f.rejection_reason IS NOT NULL
+"""
+
+UNKNOWN_PRODUCT_ORDERS_SQL = PREPARED_ORDERS_SQL + """
+SELECT product_id, count(*) AS orders, CAST(sum(quantity) AS BIGINT) AS quantity,
+       round(sum(quantity * unit_price), 2) AS sales, min(order_date) AS first_order_date,
+       max(order_date) AS last_order_date
+FROM curated WHERE product_id NOT IN (SELECT product_id FROM products) GROUP BY product_id
+"""

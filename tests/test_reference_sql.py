@@ -17,6 +17,18 @@ CASES = [
     (silver_jobs.product_dimension, silver_jobs.PRODUCT_DIMENSION_SQL),
     (silver_jobs.normalize_status, silver_jobs.NORMALIZE_STATUS_SQL),
     (silver_jobs.bronze_load_manifest, silver_jobs.BRONZE_LOAD_MANIFEST_SQL),
+    (silver_jobs.rule_violations, silver_jobs.RULE_VIOLATIONS_SQL),
+    (silver_jobs.complete_products, silver_jobs.COMPLETE_PRODUCTS_SQL),
+    (silver_jobs.dropped_products, silver_jobs.DROPPED_PRODUCTS_SQL),
+    (silver_jobs.duplicate_order_report, silver_jobs.DUPLICATE_ORDER_REPORT_SQL),
+    (silver_jobs.lost_corrected_resends, silver_jobs.LOST_CORRECTED_RESENDS_SQL),
+    (silver_jobs.unknown_product_orders, silver_jobs.UNKNOWN_PRODUCT_ORDERS_SQL),
+    (gold_jobs.completed_category_sales, gold_jobs.COMPLETED_CATEGORY_SALES_SQL),
+    (gold_jobs.order_status_mix, gold_jobs.ORDER_STATUS_MIX_SQL),
+    (gold_jobs.cumulative_category_sales, gold_jobs.CUMULATIVE_CATEGORY_SALES_SQL),
+    (gold_jobs.gold_category_share, gold_jobs.GOLD_CATEGORY_SHARE_SQL),
+    (gold_jobs.gold_silver_reconciliation, gold_jobs.GOLD_SILVER_RECONCILIATION_SQL),
+    (gold_jobs.top_products_per_category_day, gold_jobs.TOP_PRODUCTS_PER_CATEGORY_DAY_SQL),
     (gold_jobs.category_sales, gold_jobs.CATEGORY_SALES_SQL),
     (gold_jobs.silver_to_gold, gold_jobs.DAILY_PRODUCT_SALES_SQL),
     (gold_jobs.brand_sales, gold_jobs.BRAND_SALES_SQL),
