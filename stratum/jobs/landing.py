@@ -105,3 +105,81 @@ SELECT DISTINCT file_path, regexp_extract(file_path, '[^/]*$') AS source_file_na
        nullif(regexp_extract(file_path, 'load_date=([0-9]{4}-[0-9]{2}-[0-9]{2})', 1), '') AS load_date
 FROM landing_lines
 """
+
+ENFORCE_SCHEMA_ORDERS_SQL = """
+WITH objects AS (
+  SELECT file_path, line_no, line FROM landing_lines
+  WHERE file_path LIKE 'raw/orders/%' AND NOT regexp_full_match(line, '\\s*')
+    AND CASE WHEN json_valid(line) THEN json_type(line) END = 'OBJECT'),
+typed AS (
+  SELECT *,
+    json_type(line, '$.quantity') AS t_q, line ->> '$.quantity' AS s_q,
+    json_type(line, '$.unit_price') AS t_p, line ->> '$.unit_price' AS s_p
+  FROM objects),
+conv AS (
+  SELECT *,
+    CASE WHEN t_q IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+           OR (t_q = 'VARCHAR' AND regexp_full_match(s_q, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'))
+         THEN try_cast(s_q AS DOUBLE) END AS d_q,
+    CASE WHEN t_p IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+           OR (t_p = 'VARCHAR' AND regexp_full_match(s_p, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'))
+         THEN try_cast(s_p AS DOUBLE) END AS unit_price
+  FROM typed),
+final AS (
+  SELECT *, CASE WHEN d_q = floor(d_q) AND d_q BETWEEN -2147483648 AND 2147483647 THEN CAST(d_q AS INTEGER) END AS quantity
+  FROM conv)
+SELECT file_path, line_no,
+  CASE WHEN json_type(line, '$.order_id') IN ('VARCHAR', 'BOOLEAN', 'BIGINT', 'UBIGINT', 'DOUBLE') THEN line ->> '$.order_id' END AS order_id,
+  CASE WHEN json_type(line, '$.customer_id') IN ('VARCHAR', 'BOOLEAN', 'BIGINT', 'UBIGINT', 'DOUBLE') THEN line ->> '$.customer_id' END AS customer_id,
+  CASE WHEN json_type(line, '$.product_id') IN ('VARCHAR', 'BOOLEAN', 'BIGINT', 'UBIGINT', 'DOUBLE') THEN line ->> '$.product_id' END AS product_id,
+  CASE WHEN json_type(line, '$.order_date') IN ('VARCHAR', 'BOOLEAN', 'BIGINT', 'UBIGINT', 'DOUBLE') THEN line ->> '$.order_date' END AS order_date,
+  quantity, unit_price,
+  CASE WHEN json_type(line, '$.order_status') IN ('VARCHAR', 'BOOLEAN', 'BIGINT', 'UBIGINT', 'DOUBLE') THEN line ->> '$.order_status' END AS order_status,
+  list_filter([
+    CASE WHEN json_type(line, '$.order_id') IN ('OBJECT', 'ARRAY') THEN 'order_id' END,
+    CASE WHEN json_type(line, '$.customer_id') IN ('OBJECT', 'ARRAY') THEN 'customer_id' END,
+    CASE WHEN json_type(line, '$.product_id') IN ('OBJECT', 'ARRAY') THEN 'product_id' END,
+    CASE WHEN json_type(line, '$.order_date') IN ('OBJECT', 'ARRAY') THEN 'order_date' END,
+    CASE WHEN t_q IS NOT NULL AND t_q <> 'NULL' AND quantity IS NULL THEN 'quantity' END,
+    CASE WHEN t_p IS NOT NULL AND t_p <> 'NULL' AND unit_price IS NULL THEN 'unit_price' END,
+    CASE WHEN json_type(line, '$.order_status') IN ('OBJECT', 'ARRAY') THEN 'order_status' END], lambda x: x IS NOT NULL) AS bad_fields
+FROM final
+"""
+
+JSON_CORRUPT_LINES_SQL = """
+SELECT file_path, line_no, line FROM landing_lines
+WHERE NOT regexp_full_match(line, '\\s*') AND coalesce(CASE WHEN json_valid(line) THEN json_type(line) END, '') <> 'OBJECT'
+"""
+
+FLATTEN_NESTED_ORDERS_SQL = """
+SELECT file_path, line_no,
+  CASE WHEN json_type(line, '$.order_id') IN ('VARCHAR', 'BOOLEAN', 'BIGINT', 'UBIGINT', 'DOUBLE') THEN line ->> '$.order_id' END AS order_id,
+  CASE WHEN json_type(line, '$.channel.source') = 'VARCHAR' THEN line ->> '$.channel.source' END AS channel_source,
+  CASE WHEN json_type(line, '$.channel.device') = 'VARCHAR' THEN line ->> '$.channel.device' END AS channel_device,
+  CASE WHEN json_type(line, '$.currency') = 'VARCHAR' THEN line ->> '$.currency' END AS currency,
+  coalesce(json_type(line, '$.note') <> 'NULL', false) AS has_note
+FROM landing_lines
+WHERE file_path LIKE 'raw/orders/%' AND NOT regexp_full_match(line, '\\s*')
+  AND CASE WHEN json_valid(line) THEN json_type(line) END = 'OBJECT'
+"""
+
+SCHEMA_DRIFT_REPORT_SQL = """
+WITH objects AS (
+  SELECT file_path, CASE WHEN file_path LIKE 'raw/orders/%' THEN 'orders' ELSE 'products' END AS source,
+         CASE WHEN json_valid(line) THEN json_keys(line) END AS keys
+  FROM landing_lines
+  WHERE (file_path LIKE 'raw/orders/%' OR file_path LIKE 'raw/products/%') AND NOT regexp_full_match(line, '\\s*')
+    AND CASE WHEN json_valid(line) THEN json_type(line) END = 'OBJECT'),
+declared AS (
+  SELECT *, CASE WHEN source = 'orders'
+      THEN ['order_id', 'customer_id', 'product_id', 'order_date', 'quantity', 'unit_price', 'order_status']
+      ELSE ['product_id', 'product_name', 'category', 'brand'] END AS fields
+  FROM objects),
+drift AS (
+  SELECT source, file_path, unnest(list_distinct(list_filter(keys, lambda k: NOT list_contains(fields, k)))) AS field,
+         'extra' AS kind FROM declared
+  UNION ALL
+  SELECT source, file_path, unnest(list_filter(fields, lambda f: NOT list_contains(keys, f))) AS field,
+         'missing' AS kind FROM declared)
+SELECT source, field, kind, count(*) AS lines, count(DISTINCT file_path) AS files FROM drift GROUP BY ALL
+"""

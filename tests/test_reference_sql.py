@@ -41,6 +41,10 @@ CASES = [
     (gold_jobs.gold_sales_trend, gold_jobs.GOLD_SALES_TREND_SQL),
     (gold_jobs.late_arrival_profile, gold_jobs.LATE_ARRIVAL_PROFILE_SQL),
     (landing_jobs.load_date_from_path_report, landing_jobs.LOAD_DATE_FROM_PATH_SQL),
+    (landing_jobs.enforce_schema_orders, landing_jobs.ENFORCE_SCHEMA_ORDERS_SQL),
+    (landing_jobs.json_corrupt_lines, landing_jobs.JSON_CORRUPT_LINES_SQL),
+    (landing_jobs.flatten_nested_orders, landing_jobs.FLATTEN_NESTED_ORDERS_SQL),
+    (landing_jobs.schema_drift_report, landing_jobs.SCHEMA_DRIFT_REPORT_SQL),
 ]
 
 
