@@ -227,15 +227,15 @@ def gold_silver_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_category_orders(spark: SparkSession, root: str) -> DataFrame:
-    """HyperLogLog++ distinct order estimate (about 1% error) per day and category."""
+    """HyperLogLog++ distinct order estimate (about 2% relative error) per day and category."""
     return _counted(spark, root).groupBy("order_date", "category").agg(
-        F.approx_count_distinct("order_id", 0.01).alias("approx_orders"),
+        F.approx_count_distinct("order_id", 0.02).alias("approx_orders"),
         F.sum("quantity").cast("bigint").alias("total_quantity"))
 
 
 def approx_daily_customers(spark: SparkSession, root: str) -> DataFrame:
     return _counted(spark, root).groupBy("order_date").agg(
-        F.approx_count_distinct("customer_id", 0.01).alias("approx_customers"),
+        F.approx_count_distinct("customer_id", 0.02).alias("approx_customers"),
         F.count(F.lit(1)).alias("rows"))
 
 
