@@ -429,3 +429,22 @@ SELECT order_date, category, CAST(row_number() OVER (PARTITION BY order_date, ca
        product_id, product_name, total_sales, total_quantity
 FROM gold QUALIFY rank <= 3
 """
+
+CURATED_DEDUP_SQL = """
+WITH deduped AS (
+  SELECT * FROM curated_orders WHERE order_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY pipeline_run_id DESC NULLS LAST, load_date NULLS FIRST,
+      order_timestamp NULLS FIRST, customer_id NULLS FIRST, product_id NULLS FIRST, product_name NULLS FIRST,
+      category NULLS FIRST, brand NULLS FIRST, quantity NULLS FIRST, unit_price NULLS FIRST,
+      order_amount NULLS FIRST, order_status NULLS FIRST, order_date NULLS FIRST) = 1)
+"""
+
+CURATED_DEDUP_ROWS_SQL = CURATED_DEDUP_SQL + "SELECT * FROM deduped"
+
+CATEGORY_SALES_DEDUPED_SQL = CURATED_DEDUP_SQL + """
+SELECT order_date, category, CAST(count(DISTINCT order_id) AS INTEGER) AS total_orders,
+       CAST(sum(quantity) AS INTEGER) AS total_quantity, round(sum(order_amount), 2) AS total_sales
+FROM deduped
+WHERE order_date IS NOT NULL AND quantity IS NOT NULL AND unit_price IS NOT NULL AND order_amount IS NOT NULL
+GROUP BY order_date, category
+"""

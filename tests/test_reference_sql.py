@@ -29,6 +29,8 @@ CASES = [
     (gold_jobs.gold_category_share, gold_jobs.GOLD_CATEGORY_SHARE_SQL),
     (gold_jobs.gold_silver_reconciliation, gold_jobs.GOLD_SILVER_RECONCILIATION_SQL),
     (gold_jobs.top_products_per_category_day, gold_jobs.TOP_PRODUCTS_PER_CATEGORY_DAY_SQL),
+    (gold_jobs.curated_dedup, gold_jobs.CURATED_DEDUP_ROWS_SQL),
+    (gold_jobs.category_sales_deduped, gold_jobs.CATEGORY_SALES_DEDUPED_SQL),
     (gold_jobs.category_sales, gold_jobs.CATEGORY_SALES_SQL),
     (gold_jobs.silver_to_gold, gold_jobs.DAILY_PRODUCT_SALES_SQL),
     (gold_jobs.brand_sales, gold_jobs.BRAND_SALES_SQL),
