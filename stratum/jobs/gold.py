@@ -297,7 +297,7 @@ def gold_sql_adhoc(spark: SparkSession, root: str, sql: str = CATEGORY_COMPARISO
     return catalog.run_sql(spark, sql.format(database=database))
 
 
-# Reference SQL (DuckDB dialect) over curated_orders registered under its name.
+# Expected-result SQL (DuckDB dialect) over curated_orders registered under its name.
 COUNTED_SQL = """
 WITH counted AS (
   SELECT * FROM curated_orders

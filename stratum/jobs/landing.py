@@ -99,7 +99,7 @@ def load_date_from_path_report(spark: SparkSession, root: str) -> DataFrame:
                      load_date_from_path("file_path").alias("load_date"))
 
 
-# Reference SQL (DuckDB dialect) over landing_lines registered under its name.
+# Expected-result SQL (DuckDB dialect) over landing_lines registered under its name.
 LOAD_DATE_FROM_PATH_SQL = """
 SELECT DISTINCT file_path, regexp_extract(file_path, '[^/]*$') AS source_file_name,
        nullif(regexp_extract(file_path, 'load_date=([0-9]{4}-[0-9]{2}-[0-9]{2})', 1), '') AS load_date

@@ -252,7 +252,7 @@ def bronze_load_manifest(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("repeated", F.col("runs") > 1)
 
 
-# Reference SQL (DuckDB dialect) over tables registered under their names,
+# Expected-result SQL (DuckDB dialect) over tables registered under their names,
 # stating what the jobs above return. Blank means only U+0020 spaces, windows
 # sort NULLs first as Spark does, and times must match the format in full.
 PREPARED_ORDERS_SQL = """

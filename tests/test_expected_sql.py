@@ -1,4 +1,4 @@
-"""Each job compared with its reference SQL over the sf0.01 tables."""
+"""Each job compared with its expected-result SQL over the sf0.01 tables."""
 
 import pytest
 
@@ -52,6 +52,6 @@ CASES = [
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, job, sql, sf):
+def test_matches_expected_sql(spark, job, sql, sf):
     root = data_dir(sf)
     assert_same(job(spark, root), duck(root), sql)
