@@ -82,6 +82,8 @@ def plan_parts(prints: np.ndarray, total: int, max_bits: int) -> list[tuple[list
     of each part and allowance is estimated from the sample's pairs, and dynamic
     programming gives out the allowances. An allowance of -1 leaves a part out.
     """
+    if not len(prints):
+        return []
     best: tuple[float, list[tuple[list[int], int]]] = (np.inf, [])
     scale = (total / max(len(prints), 1)) ** 2
     pairs = max(len(prints) * (len(prints) - 1) / 2, 1)
