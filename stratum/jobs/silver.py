@@ -101,12 +101,13 @@ def rejected_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_rerun_idempotent(spark: SparkSession, root: str) -> DataFrame:
-    """Runs the silver job twice into the same folders; returns curated after the second run."""
+    """Runs the silver and gold jobs twice into the same folders; returns curated after the second run."""
     work = new_work_dir(spark, "silver-rerun")
     src = root.rstrip("/")
     for _ in range(2):
         silver.bronze_to_silver(spark, f"{src}/bronze_orders.parquet", f"{src}/bronze_products.parquet",
                                 f"{work}/orders_curated", f"{work}/rejected_orders", RUN_ID)
+        gold.silver_to_gold(spark, f"{work}/orders_curated", f"{work}/daily_product_sales", f"{work}/category_sales")
     return storage.read_layer(spark, f"{work}/orders_curated", schemas.CURATED_ORDERS)
 
 

@@ -3,19 +3,17 @@
 ``arrival_rank`` numbers every row of each key and keeps them all. Rows whose
 key is NULL are not ranked; they are spread over tasks by a row hash so they
 never pile up in one window partition. Keys that hold a large share of the
-rows are found with a one-pass frequent-items summary and ranked through a
-range partitioning, so a single hot key is split over many tasks and its
-numbering stays exact.
+rows are ranked in blocks of fixed column values, so a single hot key is split
+over many tasks and its numbering stays exact.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-# A key with more rows than this is ranked through the range-partitioned path.
+# A key with more rows than this is ranked block by block.
 DEFAULT_HOT_ROWS = 2_000_000
-# Upper bound on the number of hot keys kept on the driver; frequent-items
-# support is never below 1 / MAX_HOT_KEYS, which bounds the list size.
+# Upper bound on the number of hot keys kept on the driver.
 MAX_HOT_KEYS = 10_000
 _NULL_SPREAD = 4096
 
@@ -24,47 +22,52 @@ def _asc(c: str | Column) -> Column:
     return (F.col(c) if isinstance(c, str) else c).asc_nulls_first()
 
 
-def hot_keys(df: DataFrame, key: str, hot_rows: int, total_rows: int | None = None) -> list:
-    """Keys that may hold more than ``hot_rows`` rows (a superset; false
-    positives are harmless because both ranking paths are exact)."""
+def hot_keys(df: DataFrame, keys: list[str], hot_rows: int, total_rows: int | None = None) -> list[list]:
+    """For each column of ``keys``, its values with more than ``hot_rows`` rows.
+
+    One frequent-items pass names the candidates of all columns, and an exact
+    count keeps the hot ones. Above ``hot_rows * MAX_HOT_KEYS`` rows, only values
+    with a share of 1 / MAX_HOT_KEYS or more count as hot."""
     n = df.count() if total_rows is None else total_rows
     if n <= hot_rows:
-        return []
-    support = max(hot_rows / n, 1.0 / MAX_HOT_KEYS)
-    if support >= 1.0:
-        return []
-    found = df.where(F.col(key).isNotNull()).stat.freqItems([key], support).collect()[0][0]
-    return [k for k in found if k is not None]
+        return [[] for _ in keys]
+    found = df.select(*keys).stat.freqItems(keys, max(hot_rows / n, 1.0 / MAX_HOT_KEYS)).first()
+    return [[r[0] for r in df.where(F.col(key).isin([v for v in values if v is not None]))
+             .groupBy(key).count().where(F.col("count") > hot_rows).collect()]
+            for key, values in zip(keys, found, strict=True)]
 
 
 def arrival_rank(df: DataFrame, key: str, order: list[str | Column], rank_col: str = "dup_rank",
-                 hot_rows: int | None = DEFAULT_HOT_ROWS, hot: list | None = None) -> DataFrame:
+                 hot_rows: int | None = DEFAULT_HOT_ROWS, hot: list | None = None,
+                 blocks: list[str] | None = None) -> DataFrame:
     """Add ``rank_col``: 1, 2, ... per non-NULL key in ``order`` (ascending,
-    NULLs first, as given); NULL for rows with a NULL key. Every row is kept."""
+    NULLs first, as given); NULL for rows with a NULL key. Every row is kept.
+
+    ``blocks`` names the columns that ``order`` starts with. A hot key's rows are
+    ranked within each of their values, then moved up by the rows of the values
+    before, so that one key is split over many tasks. Without it no key is split."""
     order_cols = [_asc(c) if isinstance(c, str) else c for c in order]
     if hot is None:
-        hot = hot_keys(df, key, hot_rows) if hot_rows is not None else []
+        hot = hot_keys(df, [key], hot_rows)[0] if hot_rows is not None and blocks else []
     k = F.col(key)
     salt = F.when(k.isNull(), F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(_NULL_SPREAD))) \
         .otherwise(F.lit(0))
     w = Window.partitionBy(k, salt).orderBy(*order_cols)
     plain_rank = F.when(k.isNotNull(), F.row_number().over(w))
-    if not hot:
+    if not hot or not blocks:
         return df.withColumn(rank_col, plain_rank)
 
-    is_hot = k.isin(hot)
-    cold = df.where(~is_hot | k.isNull()).withColumn(rank_col, plain_rank)
-    hot_df = df.where(is_hot)
-    parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2)
-    ranged = hot_df.repartitionByRange(parts, k, *order_cols).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy(k, "_part").orderBy(*order_cols)))
-    counts = local.groupBy(k.alias(key), "_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    # offsets has at most len(hot) * parts rows, so broadcasting it is bounded.
-    hot_ranked = (local.join(F.broadcast(offsets), [key, "_part"])
-                  .withColumn(rank_col, (F.col("_off") + F.col("_local")).cast("int"))
-                  .drop("_part", "_local", "_off"))
+    is_hot = F.coalesce(k.isin(hot), F.lit(False))
+    cold = df.where(~is_hot).withColumn(rank_col, plain_rank)
+    within = F.row_number().over(Window.partitionBy(k, *blocks).orderBy(*order_cols))
+    names = {c: f"_at_{c}" for c in [key, *blocks]}
+    before = Window.partitionBy(names[key]).orderBy(*[_asc(names[c]) for c in blocks]) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    sizes = df.where(is_hot).groupBy(*[F.col(c).alias(n) for c, n in names.items()]).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    same = [F.col(c).eqNullSafe(F.col(n)) for c, n in names.items()]
+    hot_ranked = (df.where(is_hot).withColumn("_within", within).join(offsets, same)
+                  .withColumn(rank_col, (F.col("_before") + F.col("_within")).cast("int")))
     return cold.unionByName(hot_ranked.select(*cold.columns))
 
 

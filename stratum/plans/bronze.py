@@ -67,7 +67,7 @@ def bronze_products_from_lines(lines: DataFrame, run_id: str, clock: dt.datetime
 
 
 def _new_files_only(spark: SparkSession, rows: DataFrame, dst: str, schema) -> DataFrame:
-    stored = storage.read_layer(spark, dst, schema).select(*FILE_KEY)
+    stored = storage.read_layer(spark, dst, schema, missing_ok=True).select(*FILE_KEY)
     return storage.null_safe_anti_join(rows, stored, FILE_KEY)
 
 

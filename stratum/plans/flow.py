@@ -57,4 +57,4 @@ def end_to_end(spark: SparkSession, orders_src: str, products_src: str, lake: La
     bronze.raw_to_bronze(spark, orders_src, products_src, lake.bronze_orders, lake.bronze_products,
                          run_id, clock, mode, value)
     silver.bronze_to_silver(spark, lake.bronze_orders, lake.bronze_products, lake.curated, lake.rejected, run_id)
-    gold.silver_to_gold(spark, lake.curated, lake.daily_product_sales, lake.category_sales)
+    gold.silver_to_gold(spark, lake.curated, lake.daily_product_sales, lake.category_sales, rebuild=True)

@@ -35,20 +35,20 @@ def category_sales(curated: DataFrame) -> DataFrame:
 
 
 def silver_to_gold(spark: SparkSession, curated_path: str, daily_path: str, category_path: str,
-                   dates: list[dt.date] | None = None) -> None:
-    """Rebuild both gold tables, or with ``dates`` recompute only those order
-    dates and replace only their partitions."""
+                   dates: list[dt.date] | None = None, rebuild: bool = False) -> None:
+    """Compute both gold tables, or only the order ``dates`` given, and replace the
+    partitions of the order dates in the result. ``rebuild`` replaces the whole
+    tables, so that order dates no longer in silver disappear."""
     curated = read_curated(spark, curated_path)
-    write_gold(curated, daily_path, category_path, dates)
+    write_gold(curated, daily_path, category_path, dates, rebuild)
 
 
 def write_gold(curated: DataFrame, daily_path: str, category_path: str,
-               dates: list[dt.date] | None = None) -> None:
+               dates: list[dt.date] | None = None, rebuild: bool = False) -> None:
     if dates is not None:
         curated = curated.where(F.col("order_date").isin(list(dates)))
-    dynamic = dates is not None
-    storage.overwrite_partitioned(daily_product_sales(curated), daily_path, "order_date", dynamic=dynamic)
-    storage.overwrite_partitioned(category_sales(curated), category_path, "order_date", dynamic=dynamic)
+    storage.overwrite_partitioned(daily_product_sales(curated), daily_path, "order_date", dynamic=not rebuild)
+    storage.overwrite_partitioned(category_sales(curated), category_path, "order_date", dynamic=not rebuild)
 
 
 def read_gold(spark: SparkSession, path: str, schema=schemas.CATEGORY_SALES) -> DataFrame:

@@ -65,7 +65,8 @@ def arrival_order() -> list[Column]:
 def rank_orders(prepared: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROWS,
                 hot: list | None = None) -> DataFrame:
     """Adds ``dup_rank``: each order id's rows numbered by arrival."""
-    return arrival_rank(prepared, "order_id", arrival_order(), "dup_rank", hot_rows=hot_rows, hot=hot)
+    return arrival_rank(prepared, "order_id", arrival_order(), "dup_rank", hot_rows=hot_rows, hot=hot,
+                        blocks=ARRIVAL)
 
 
 def order_rules(rank_col: str = "dup_rank") -> list[Rule]:
@@ -94,14 +95,11 @@ def classify_orders(bronze: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROWS,
 
 
 def hot_order_keys(bronze: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROWS) -> tuple[list, list]:
-    """(order ids, product ids) that may each hold more than ``hot_rows`` bronze
-    rows. One row count of the scan decides whether any key can be hot at all;
-    only then is a one-pass frequent-items summary taken."""
+    """(order ids, product ids) that each hold more than ``hot_rows`` bronze rows."""
     if hot_rows is None:
         return [], []
-    prepared = prepare_orders(bronze)
-    n = bronze.count()
-    return hot_keys(prepared, "order_id", hot_rows, n), hot_keys(prepared, "product_id", hot_rows, n)
+    order_ids, product_ids = hot_keys(prepare_orders(bronze), ["order_id", "product_id"], hot_rows, bronze.count())
+    return order_ids, product_ids
 
 
 def rule_breaks(ranked: DataFrame) -> DataFrame:
@@ -188,24 +186,6 @@ def bronze_to_silver(spark: SparkSession, bronze_orders_path: str, bronze_produc
         classified.unpersist()
 
 
-def classify_increment(history: DataFrame, new_rows: DataFrame,
-                       hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
-    """Classify ``new_rows`` as one batch run over history plus new rows would,
-    for new rows that sort after every history row of their id (later loads).
-
-    A new row's rank is its rank among the new rows plus the number of history
-    rows of its id, so the history is reduced to one count per id and never
-    re-ranked."""
-    seen = (prepare_orders(history.select(*BRONZE_ORDER_COLUMNS))
-            .where(F.col("order_id").isNotNull())
-            .groupBy("order_id").agg(F.count(F.lit(1)).alias("_seen")))
-    ranked = rank_orders(prepare_orders(new_rows.select(*BRONZE_ORDER_COLUMNS)), hot_rows)
-    ranked = (ranked.join(seen, "order_id", "left")
-              .withColumn("dup_rank", (F.col("dup_rank") + F.coalesce(F.col("_seen"), F.lit(0))).cast("int"))
-              .drop("_seen"))
-    return classify(ranked, order_rules())
-
-
 def classify_new_rows(history: DataFrame, new_rows: DataFrame,
                       hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
     """Classify ``new_rows`` exactly as one batch run over history plus new rows
@@ -253,16 +233,16 @@ def bring_up_to_date(spark: SparkSession, bronze_orders_path: str, bronze_produc
     rows are classified and appended. A load that sorts earlier (a backfill or
     a NULL load date) can displace earlier winners, so silver is rebuilt; that
     also clears partitions left without rows. Returns 'appended' or 'rebuilt'."""
-    stored = storage.read_layer(spark, curated_path, schemas.CURATED_ORDERS).select("load_date").unionByName(
-        storage.read_layer(spark, rejected_path, schemas.REJECTED_ORDERS).select("load_date"))
+    stored = storage.read_layer(spark, curated_path, schemas.CURATED_ORDERS, missing_ok=True).select("load_date").unionByName(
+        storage.read_layer(spark, rejected_path, schemas.REJECTED_ORDERS, missing_ok=True).select("load_date"))
     latest = stored.agg(F.max("load_date").alias("m"), F.count(F.when(F.col("load_date").isNull(), 1)).alias("n"))
     row = latest.collect()[0]
-    all_later = row["m"] is None or all(d is not None and d > row["m"] for d in new_load_dates)
+    all_later = all(d is not None and (row["m"] is None or d > row["m"]) for d in new_load_dates)
     if not all_later:
         bronze_to_silver(spark, bronze_orders_path, bronze_products_path, curated_path, rejected_path, run_id)
         return "rebuilt"
     bronze = read_bronze_orders(spark, bronze_orders_path)
-    is_new = F.col("load_date").isin([d for d in new_load_dates if d is not None])
+    is_new = F.coalesce(F.col("load_date").isin(new_load_dates), F.lit(False))  # a NULL load is history here
     curated = append_new_loads(spark, bronze.where(~is_new), bronze.where(is_new),
                                read_bronze_products(spark, bronze_products_path), curated_path, rejected_path, run_id)
     curated.unpersist()
@@ -291,7 +271,7 @@ def replay_loads(spark: SparkSession, bronze_orders: DataFrame, bronze_products:
         step_rows = bronze_orders.where(F.col("load_date").eqNullSafe(F.lit(load)))
         prepared = prepare_orders(step_rows.select(*BRONZE_ORDER_COLUMNS))
         ranked = rank_orders(prepared)
-        seen = storage.read_layer(spark, seen_path, spark.createDataFrame([], seen_schema).schema)
+        seen = storage.read_layer(spark, seen_path, spark.createDataFrame([], seen_schema).schema, missing_ok=True)
         if load is None:
             seen = seen.where(F.lit(False))
         else:

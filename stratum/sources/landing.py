@@ -44,6 +44,8 @@ def read_lines(spark: SparkSession, root: str, sub: str | None = None) -> DataFr
     ``file_path`` relative to ``root`` and the file's name."""
     base = root.rstrip("/")
     src = f"{base}/{sub.strip('/')}" if sub else base
+    if not filesystem.exists(spark, src):
+        raise FileNotFoundError(f"no raw files at {src}")
     if not filesystem.has_data_files(spark, src):
         return spark.createDataFrame([], "file_path string, file_name string, line string")
     raw = spark.read.option("recursiveFileLookup", "true").text(src)
@@ -60,8 +62,15 @@ def with_variant(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def is_object(line_col: str = "line") -> Column:
-    """Valid JSON text that starts with '{' (after white space) is an object."""
-    return F.col(_V).isNotNull() & F.col(line_col).rlike(r"^\s*\{")
+    """The line is one complete JSON object and nothing else.
+
+    The parser stops after the first value, so text behind it is only seen once the
+    line stands inside something that must end after it. One enclosing array and one
+    enclosing object catch every closing bracket that could end them too early."""
+    line = F.col(line_col)
+    return (F.col(_V).isNotNull() & line.rlike(r"^\s*\{")
+            & F.coalesce(F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1, F.lit(False))
+            & F.json_object_keys(F.concat(F.lit('{"v":'), line, F.lit("}"))).isNotNull())
 
 
 def _field(name: str) -> Column:
@@ -90,10 +99,6 @@ def text_field(name: str) -> Column:
     return F.when(t.rlike(r"^(STRING|BOOLEAN)$") | t.rlike(_NUMERIC_TYPE), _text(name))
 
 
-def text_field_bad(name: str) -> Column:
-    return present(name) & F.coalesce(field_type(name).rlike(r"^(OBJECT|ARRAY)"), F.lit(False))
-
-
 def _numeric_source(name: str) -> Column:
     t = field_type(name)
     return F.when(t.rlike(_NUMERIC_TYPE) | (t == F.lit("STRING")), _text(name))
@@ -109,18 +114,20 @@ def double_field(name: str) -> Column:
     return to_declared_double(_numeric_source(name))
 
 
-def raw_value_text(name: str) -> Column:
-    """A value's text: a string's content, otherwise its JSON text."""
-    return _text(name)
+def raw_value_text(name: str, line_col: str = "line") -> Column:
+    """A value's text: a string's content, otherwise its JSON text, numbers as written."""
+    text = _text(name)
+    written = F.regexp_extract(line_col, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    # a nested field of the same name may stand first: only the same number counts
+    same = field_type(name).rlike(_NUMERIC_TYPE) & (written.try_cast("double") == text.try_cast("double"))
+    return F.when(F.coalesce(same, F.lit(False)), written).otherwise(text)
 
 
 def _staged_fields(df: DataFrame, names: list[str], line_col: str) -> DataFrame:
     """Parses each line once and extracts every named field's value and type
     name once, as their own columns, so later conversions reuse them."""
     df = df.withColumn(_V, F.try_parse_json(F.col(line_col)))
-    # Valid JSON text that starts with '{' is an object; no full type walk needed.
-    obj = F.col(_V).isNotNull() & F.col(line_col).rlike(r"^\s*\{")
-    df = df.withColumns({"is_object": obj,
+    df = df.withColumns({"is_object": is_object(line_col),
                          **{f"_f_{n}": F.try_variant_get(F.col(_V), f"$.{n}", "variant") for n in names}})
     return df.withColumns({
         **{f"_t_{n}": F.schema_of_variant(F.col(f"_f_{n}")) for n in names},

@@ -34,11 +34,14 @@ def overwrite_partitioned(df: DataFrame, path: str, partition_col: str, dynamic:
      .partitionBy(partition_col).parquet(path))
 
 
-def read_layer(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_layer(spark: SparkSession, path: str, schema: StructType, missing_ok: bool = False) -> DataFrame:
     """A whole layer table with its declared schema; partition values are read
     with the declared type (so load_date stays text) and NULL partitions as NULL.
-    A missing or empty folder gives an empty table."""
+    An empty folder gives an empty table. So does a missing one with
+    ``missing_ok``, for tables that the first run creates; else it is an error."""
     cols = [f.name for f in schema.fields]
+    if not missing_ok and not filesystem.exists(spark, path):
+        raise FileNotFoundError(f"no table at {path}")
     if not filesystem.has_data_files(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).select(*cols)

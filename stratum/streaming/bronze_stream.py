@@ -31,7 +31,7 @@ def start_order_ingest(spark: SparkSession, src: str, bronze_path: str, checkpoi
             "load_date": bronze.load_date_column(bronze.FROM_PATH, None, None),
             "pipeline_run_id": F.lit(run_id),
         }).select(*schemas.names(schemas.BRONZE_ORDERS))
-        stored = storage.read_layer(spark, bronze_path, schemas.BRONZE_ORDERS).select(*bronze.FILE_KEY)
+        stored = storage.read_layer(spark, bronze_path, schemas.BRONZE_ORDERS, missing_ok=True).select(*bronze.FILE_KEY)
         storage.append_partitioned(storage.null_safe_anti_join(out, stored, bronze.FILE_KEY), bronze_path, "load_date")
 
     writer = rows.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)

@@ -57,7 +57,7 @@ def start_category_sales(spark: SparkSession, curated_src: str, gold_path: str,
                 .withColumn("batch", F.lit(batch_id).cast("bigint"))
                 .select(*[f.name for f in STATE.fields])).persist()
         touched = mine.select("order_date").distinct()
-        previous = (storage.read_layer(spark, state_path, STATE)
+        previous = (storage.read_layer(spark, state_path, STATE, missing_ok=True)
                     .join(touched, "order_date", "left_semi")
                     .where(F.col("batch") != batch_id))
         # The merged state replaces partitions it was read from, so its lineage

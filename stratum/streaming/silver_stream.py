@@ -1,7 +1,7 @@
 """Streaming bronze-to-silver and the streamed product lookup.
 
-Batches hold whole load dates in ascending order (NULL first), so every row of
-an earlier batch arrives before every row of a later one. The state is the set
+Files are taken in the order they land, and every row of an earlier batch counts
+as arriving before every row of a later one. The state is the set
 of order ids seen so far, with their row counts, one folder per batch; a new
 row's rank is its rank within the batch plus its id's earlier count, which is
 exactly its rank over the whole stream."""
@@ -42,9 +42,9 @@ def start_silver(spark: SparkSession, bronze_src: str, lookup: DataFrame, curate
         classified = classify_batch(spark, batch, seen_root, batch_id).persist()
         accepted = classified.where(F.col("rejection_reason").isNull())
         curated = silver.curate(accepted, lookup, run_id)
-        # Batches hold whole load dates, so replacing their partitions is idempotent.
-        storage.overwrite_partitioned(curated, curated_path, "load_date", dynamic=True)
-        storage.overwrite_partitioned(silver.quarantine(classified, run_id), rejected_path, "load_date", dynamic=True)
+        # A load date may span batches: each batch has a folder of its own, which a repeat replaces.
+        for rows, path in ((curated, curated_path), (silver.quarantine(classified, run_id), rejected_path)):
+            storage.overwrite_partitioned(rows, f"{path.rstrip('/')}/batch={batch_id}", "load_date", dynamic=False)
         ids = (classified.where(F.col("order_id").isNotNull()).groupBy("order_id")
                .agg(F.count(F.lit(1)).alias("_seen")))
         state.write_batch(ids, seen_root, batch_id)

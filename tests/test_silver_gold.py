@@ -118,12 +118,12 @@ def test_new_loads_classified_as_one_batch(spark):
 
 
 def test_hot_key_ranking_matches_plain_window(spark):
-    # One key holds most rows, with exact ties; the range-partitioned path must number them as the window does.
+    # One key holds most rows, with exact ties; ranking it in blocks must number them as the window does.
     rows = [("hot", i % 7, f"f{i % 3}") for i in range(300)] + [("cold", i, "f") for i in range(5)] + \
            [(None, i, "f") for i in range(4)]
     df = spark.createDataFrame(rows, "k string, a int, b string")
     order = [F.col("a").asc_nulls_first(), F.col("b").asc_nulls_first()]
-    split = arrival_rank(df, "k", order, "r", hot=["hot"])
+    split = arrival_rank(df, "k", order, "r", hot=["hot"], blocks=["a"])
     plain = arrival_rank(df, "k", order, "r", hot_rows=None)
     assert sorted(split.collect(), key=str) == sorted(plain.collect(), key=str)
     assert split.where(F.col("k").isNull() & F.col("r").isNotNull()).count() == 0
@@ -148,6 +148,8 @@ def test_gold_refresh_and_rebuild(spark, workdir):
     gold.write_gold(curated, daily, cat, dates=[dt.date(2026, 3, 20)])
     assert gold.read_gold(spark, cat).count() == 4
     gold.write_gold(curated.where(F.col("order_date") == dt.date(2026, 3, 20)), daily, cat)
+    assert gold.read_gold(spark, cat).count() == 4
+    gold.write_gold(curated.where(F.col("order_date") == dt.date(2026, 3, 20)), daily, cat, rebuild=True)
     assert {r[0] for r in gold.read_gold(spark, cat).select("order_date").collect()} == {dt.date(2026, 3, 20)}
 
 
