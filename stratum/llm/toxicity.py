@@ -42,8 +42,16 @@ def _sampled_slots(docs: DataFrame, rows: int) -> list[np.ndarray]:
     def slots(texts: pd.Series) -> pd.Series:
         return pd.Series([np.unique(ngram_slots(t, SIZE, BITS)).astype(np.int32).tobytes() for t in texts])
 
-    found = sample_rows(docs, "doc_id", rows).select(slots(text_bytes()).alias("slots")).toPandas()
-    return [np.frombuffer(s, np.int32) for s in found.slots]
+    found = sample_rows(docs, "doc_id", rows).select(slots(text_bytes()).alias("slots")).toArrow().column(0)
+    return [np.frombuffer(s.as_buffer(), np.int32) for s in found]
+
+
+def _shares(texts: list[np.ndarray]) -> np.ndarray:
+    """The share of texts that have each slot."""
+    counts = np.zeros(1 << BITS, np.float32)
+    for slots in texts:
+        counts[slots] += 1
+    return counts / len(texts)
 
 
 def _minimise(toxic: np.ndarray, mixed: np.ndarray, prior: float, steps: int = 300) -> np.ndarray:
@@ -77,7 +85,7 @@ def fit_toxicity(toxic: DataFrame, unlabelled: DataFrame, prior: float) -> Toxic
     prior = min(max(prior, 1e-3), 0.5)
     if not all(sides):
         return ToxicityModel(weights, float(np.log(prior / (1 - prior))))
-    shares = [np.bincount(np.concatenate(s), minlength=1 << BITS) / len(s) for s in sides]
+    shares = [_shares(s) for s in sides]
     gain = (shares[0] - shares[1]) / np.sqrt(shares[0] + shares[1] + 1 / len(sides[0]))
     chosen = np.sort(np.argsort(-gain, kind="stable")[:FEATURES])
     tables = []
