@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stratum.functions import load_date_from_path, path_file_name
+from stratum.functions.records import json_values
 from stratum.jobs._inputs import landing_lines
+from stratum.schemas import RAW_ORDER_FIELDS, RAW_PRODUCT_FIELDS
 from stratum.sources import landing
 
 ORDERS_PREFIX = "raw/orders/"
@@ -72,6 +74,20 @@ def explode_product_tags(spark: SparkSession, root: str) -> DataFrame:
             .select("file_path", "line_no", F.col("position").cast("int"), "product_id", "tag"))
 
 
+def flatten_raw_records(spark: SparkSession, root: str) -> DataFrame:
+    """One row per single value of each raw record, whatever fields it has."""
+    df = landing.with_variant(_lines(spark, root)).where(landing.is_object())
+    return df.select("file_path", "line_no", F.inline(json_values("line")))
+
+
+def validate_landing_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Each raw file against the declared fields of its source."""
+    orders, products = (
+        landing.files_against_schema(_lines(spark, root, prefix), fields).withColumn("source", F.lit(source))
+        for source, prefix, fields in (("orders", ORDERS_PREFIX, RAW_ORDER_FIELDS), ("products", PRODUCTS_PREFIX, RAW_PRODUCT_FIELDS)))
+    return orders.unionByName(products).select("file_path", "source", "records", "missing_fields", "bad_fields", "conforms")
+
+
 def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
     """Undeclared top-level fields that appear, and declared fields that are absent, per source."""
     df = landing.with_variant(_lines(spark, root)).where(landing.is_object())

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stratum import schemas
 from stratum.operators.aggregates import countable_rows, sales_totals
-from stratum.sources import storage
+from stratum.sources import catalog, storage
 
 PRODUCT_KEYS = ["order_date", "product_id", "product_name", "category"]
 CATEGORY_KEYS = ["order_date", "category"]
@@ -35,20 +35,24 @@ def category_sales(curated: DataFrame) -> DataFrame:
 
 
 def silver_to_gold(spark: SparkSession, curated_path: str, daily_path: str, category_path: str,
-                   dates: list[dt.date] | None = None, rebuild: bool = False) -> None:
+                   dates: list[dt.date] | None = None, rebuild: bool = False,
+                   database: str | None = None) -> None:
     """Compute both gold tables, or only the order ``dates`` given, and replace the
     partitions of the order dates in the result. ``rebuild`` replaces the whole
-    tables, so that order dates no longer in silver disappear."""
+    tables, so that order dates no longer in silver disappear. SQL sees the new order dates
+    at once if ``database`` names where both tables are registered."""
     curated = read_curated(spark, curated_path)
-    write_gold(curated, daily_path, category_path, dates, rebuild)
+    write_gold(curated, daily_path, category_path, dates, rebuild, database)
 
 
 def write_gold(curated: DataFrame, daily_path: str, category_path: str,
-               dates: list[dt.date] | None = None, rebuild: bool = False) -> None:
+               dates: list[dt.date] | None = None, rebuild: bool = False, database: str | None = None) -> None:
     if dates is not None:
         curated = curated.where(F.col("order_date").isin(list(dates)))
     storage.overwrite_partitioned(daily_product_sales(curated), daily_path, "order_date", dynamic=not rebuild)
     storage.overwrite_partitioned(category_sales(curated), category_path, "order_date", dynamic=not rebuild)
+    if database:
+        catalog.refresh_gold(curated.sparkSession, database)
 
 
 def read_gold(spark: SparkSession, path: str, schema=schemas.CATEGORY_SALES) -> DataFrame:
@@ -56,7 +60,7 @@ def read_gold(spark: SparkSession, path: str, schema=schemas.CATEGORY_SALES) ->
 
 
 def refresh_dates(spark: SparkSession, curated_path: str, daily_path: str, category_path: str,
-                  changed: DataFrame) -> None:
+                  changed: DataFrame, database: str | None = None) -> None:
     """Recompute the order dates present in ``changed`` (such as newly appended
     curated rows) from all of silver and replace only those partitions. The
     dates are matched by a semi-join, so they never pass through the driver."""
@@ -64,3 +68,5 @@ def refresh_dates(spark: SparkSession, curated_path: str, daily_path: str, categ
     curated = read_curated(spark, curated_path).join(touched, "order_date", "left_semi")
     storage.overwrite_partitioned(daily_product_sales(curated), daily_path, "order_date", dynamic=True)
     storage.overwrite_partitioned(category_sales(curated), category_path, "order_date", dynamic=True)
+    if database:
+        catalog.refresh_gold(spark, database)

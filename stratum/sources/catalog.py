@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from stratum import schemas
 
+GOLD_TABLES = ["daily_product_sales", "category_sales"]
+
 
 def _ddl(schema: StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -26,10 +28,16 @@ def register_table(spark: SparkSession, name: str, path: str, schema: StructType
 
 
 def refresh_partitions(spark: SparkSession, name: str) -> None:
-    spark.catalog.recoverPartitions(name)
+    """Make ``name`` list the partitions its folder has now, no more and no fewer."""
+    spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
     spark.catalog.refreshTable(name)
 
 
+def refresh_gold(spark: SparkSession, database: str) -> None:
+    for table in GOLD_TABLES:
+        refresh_partitions(spark, f"{database}.{table}")
+
+
 def register_gold(spark: SparkSession, database: str, daily_path: str, category_path: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     register_table(spark, f"{database}.daily_product_sales", daily_path, schemas.DAILY_PRODUCT_SALES, "order_date")

@@ -11,12 +11,15 @@ becoming NULL. Partition discovery is off: raw folders can nest several
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from stratum.functions.measures import to_declared_double, to_whole_int
 from stratum.schemas import RAW_ORDER_FIELDS, RAW_PRODUCT_FIELDS
 from stratum.sources import filesystem
 
+Fields = list[tuple[str, T.DataType]]
 ORDER_FIELDS = [n for n, _ in RAW_ORDER_FIELDS]
 PRODUCT_FIELDS = [n for n, _ in RAW_PRODUCT_FIELDS]
 _NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
@@ -154,41 +157,52 @@ def _present(n: str) -> Column:
     return t.isNotNull() & (t != F.lit("VOID"))
 
 
-def parse_orders(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Adds the seven declared order fields, ``bad_fields`` (declared fields
-    that are present and non-null but did not convert, in declared order),
-    ``is_object`` and ``_corrupt_record`` (the line when it is not a JSON object
-    or its quantity or unit price did not convert)."""
-    df = _staged_fields(lines, ORDER_FIELDS, line_col)
+def _converted(name: str, kind: T.DataType) -> Column:
+    if isinstance(kind, T.IntegerType):
+        return to_whole_int(_num_text(name))
+    if isinstance(kind, T.DoubleType):
+        return to_declared_double(_num_text(name))
+    return _text_value(name).try_cast(kind)
+
+
+def parse_records(lines: DataFrame, fields: Fields, line_col: str = "line") -> DataFrame:
+    """Adds the declared ``fields``, ``bad_fields`` (those that are present and
+    non-null but did not convert, in declared order), ``is_object`` and
+    ``_corrupt_record`` (the line when it is not a JSON object or one of its
+    fields other than text did not convert)."""
+    names = [n for n, _ in fields]
+    df = _staged_fields(lines, names, line_col)
     obj = F.col("is_object")
-    values, bad = {}, []
-    for name in ORDER_FIELDS:
-        if name == "quantity":
-            v = to_whole_int(_num_text(name))
-            bad_test = _present(name) & v.isNull()
-        elif name == "unit_price":
-            v = to_declared_double(_num_text(name))
-            bad_test = _present(name) & v.isNull()
-        else:
-            v = _text_value(name)
-            bad_test = _present(name) & F.col(f"_t_{name}").rlike(r"^(OBJECT|ARRAY)")
-        values[name] = F.when(obj, v)
-        bad.append(F.when(bad_test, F.lit(name)))
-    df = df.withColumns(values).withColumn(
-        "bad_fields", F.when(obj, F.array_compact(F.array(*bad))))
-    numeric_bad = F.array_contains(F.col("bad_fields"), "quantity") | F.array_contains(F.col("bad_fields"), "unit_price")
-    corrupt = F.when(~obj | F.coalesce(numeric_bad, F.lit(False)), F.col(line_col))
-    return _staged_cleanup(df.withColumn("_corrupt_record", corrupt), ORDER_FIELDS)
+    values = {n: _converted(n, kind) for n, kind in fields}
+    bad = {n: _present(n) & v.isNull() for n, v in values.items()}
+    df = df.withColumns({n: F.when(obj, v) for n, v in values.items()}).withColumn(
+        "bad_fields", F.when(obj, F.array_compact(F.array(*[F.when(test, F.lit(n)) for n, test in bad.items()]))))
+    typed = F.array(*[F.lit(n) for n, kind in fields if not isinstance(kind, T.StringType)]).cast("array<string>")
+    corrupt = ~obj | F.coalesce(F.arrays_overlap("bad_fields", typed), F.lit(False))
+    return _staged_cleanup(df.withColumn("_corrupt_record", F.when(corrupt, F.col(line_col))), names)
+
+
+def parse_orders(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    return parse_records(lines, RAW_ORDER_FIELDS, line_col)
 
 
 def parse_products(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Adds the four declared product fields, ``is_object`` and
-    ``_corrupt_record`` (the line when it is not a JSON object)."""
-    df = _staged_fields(lines, PRODUCT_FIELDS, line_col)
-    obj = F.col("is_object")
-    df = df.withColumns({name: F.when(obj, _text_value(name)) for name in PRODUCT_FIELDS})
-    df = df.withColumn("_corrupt_record", F.when(~obj, F.col(line_col)))
-    return _staged_cleanup(df, PRODUCT_FIELDS)
+    return parse_records(lines, RAW_PRODUCT_FIELDS, line_col)
+
+
+def files_against_schema(lines: DataFrame, fields: Fields) -> DataFrame:
+    """One row per ``file_path`` that holds JSON objects: how many, the declared
+    fields that some of them lack, and those with values that do not convert."""
+    records = parse_records(lines, fields).where("is_object").withColumn("_keys", F.json_object_keys("line"))
+
+    def where_any(broken: Callable[[Column], Column]) -> Column:
+        return F.array_compact(F.array(*[F.when(F.bool_or(broken(F.lit(n))), F.lit(n)) for n, _ in fields]))
+
+    found = records.groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("records"),
+        where_any(lambda n: ~F.array_contains("_keys", n)).alias("missing_fields"),
+        where_any(lambda n: F.array_contains("bad_fields", n)).alias("bad_fields"))
+    return found.withColumn("conforms", (F.size("missing_fields") == 0) & (F.size("bad_fields") == 0))
 
 
 def scan_orders(spark: SparkSession, root: str, sub: str = "raw/orders") -> DataFrame:

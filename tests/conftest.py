@@ -14,7 +14,7 @@ def data_dir(sf: str = "sf0.01") -> str:
 def spark():
     s = build_session("local[*]", app="stratum-tests", shuffle_partitions=8)
     if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-"))
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
     yield s
     s.stop()
 

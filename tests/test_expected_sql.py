@@ -2,6 +2,7 @@
 
 import pytest
 
+from stratum.jobs import customers as customer_jobs
 from stratum.jobs import gold as gold_jobs
 from stratum.jobs import landing as landing_jobs
 from stratum.jobs import silver as silver_jobs
@@ -42,6 +43,8 @@ CASES = [
     (gold_jobs.category_day_over_day, gold_jobs.CATEGORY_DAY_OVER_DAY_SQL),
     (gold_jobs.gold_sales_trend, gold_jobs.GOLD_SALES_TREND_SQL),
     (gold_jobs.late_arrival_profile, gold_jobs.LATE_ARRIVAL_PROFILE_SQL),
+    (customer_jobs.customer_retention, customer_jobs.CUSTOMER_RETENTION_SQL),
+    (customer_jobs.products_bought_together, customer_jobs.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (landing_jobs.load_date_from_path_report, landing_jobs.LOAD_DATE_FROM_PATH_SQL),
     (landing_jobs.enforce_schema_orders, landing_jobs.ENFORCE_SCHEMA_ORDERS_SQL),
     (landing_jobs.json_corrupt_lines, landing_jobs.JSON_CORRUPT_LINES_SQL),
