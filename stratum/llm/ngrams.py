@@ -21,10 +21,11 @@ def crc_remainder(column: str, divisor: int) -> Column:
     return F.coalesce(F.crc32(F.col(column).cast("string")) % divisor, F.lit(0))
 
 
-def sample_rows(df: DataFrame, key: str, rows: int) -> DataFrame:
+def sample_rows(df: DataFrame, key: str, rows: int, among: DataFrame | None = None) -> DataFrame:
     """At most ``rows`` whole rows, spread over ``df`` by a hash of ``key``; reruns agree.
 
-    Picks keys first, so that only the picked rows' other columns are moved.
+    Picks keys first, so that only the picked rows' other columns are moved. ``among``
+    holds the keys to pick from, if not all of them; each must be in ``df``.
     """
-    keys = df.select(F.col(key).alias("_key")).distinct().orderBy(F.xxhash64("_key"), "_key").limit(rows)
+    keys = (df if among is None else among).select(F.col(key).alias("_key")).distinct().orderBy(F.xxhash64("_key"), "_key").limit(rows)
     return df.join(F.broadcast(keys), df[key].eqNullSafe(F.col("_key"))).drop("_key").limit(rows)

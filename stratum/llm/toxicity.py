@@ -35,14 +35,14 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[slots].sum(), -30, 30))))
 
 
-def _sampled_slots(docs: DataFrame, rows: int) -> list[np.ndarray]:
-    """The distinct slots of each text in a sample."""
+def _sampled_slots(docs: DataFrame, rows: int, among: DataFrame | None = None) -> list[np.ndarray]:
+    """The distinct slots of each text in a sample, of the documents ``among`` names or all."""
 
     @F.pandas_udf("binary")
     def slots(texts: pd.Series) -> pd.Series:
         return pd.Series([np.unique(ngram_slots(t, SIZE, BITS)).astype(np.int32).tobytes() for t in texts])
 
-    found = sample_rows(docs, "doc_id", rows).select(slots(text_bytes()).alias("slots")).toArrow().column(0)
+    found = sample_rows(docs, "doc_id", rows, among).select(slots(text_bytes()).alias("slots")).toArrow().column(0)
     return [np.frombuffer(s.as_buffer(), np.int32) for s in found]
 
 
@@ -73,14 +73,14 @@ def _minimise(toxic: np.ndarray, mixed: np.ndarray, prior: float, steps: int = 3
     return weights
 
 
-def fit_toxicity(toxic: DataFrame, unlabelled: DataFrame, prior: float) -> ToxicityModel:
-    """Fit on ``doc_id`` and ``text`` of confirmed toxic texts and of any other texts,
-    of which a share of ``prior`` is expected to be toxic.
+def fit_toxicity(docs: DataFrame, toxic: DataFrame, prior: float) -> ToxicityModel:
+    """Fit on ``doc_id`` and ``text`` of ``docs``, of which a share of ``prior`` is expected
+    to be toxic. ``toxic`` has the ``doc_id`` of those confirmed to be.
 
     Samples at most ``MAX_TOXIC`` and ``MAX_UNLABELLED`` rows. Without toxic examples
     every text scores ``prior``.
     """
-    sides = [_sampled_slots(toxic, MAX_TOXIC), _sampled_slots(unlabelled, MAX_UNLABELLED)]
+    sides = [_sampled_slots(docs, MAX_TOXIC, toxic), _sampled_slots(docs, MAX_UNLABELLED)]
     weights = np.zeros(1 << BITS, np.float32)
     prior = min(max(prior, 1e-3), 0.5)
     if not all(sides):
@@ -117,5 +117,4 @@ def fit_from_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     texts of ``docs``; the labelled rows' share of ones is the prior."""
     marked = labels.where("toxic is not null").join(docs.select("doc_id"), "doc_id", "left_semi")
     prior = marked.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
-    toxic = docs.select("doc_id", "text").join(marked.where("toxic = 1"), "doc_id", "left_semi")
-    return fit_toxicity(toxic, docs.select("doc_id", "text"), prior)
+    return fit_toxicity(docs.select("doc_id", "text"), marked.where("toxic = 1"), prior)
