@@ -1,5 +1,6 @@
 """Column expressions: each function returns a ``pyspark.sql.Column`` built
-only from Spark's built-in functions, so it stays inside whole-stage codegen."""
+only from Spark's built-in functions, so it stays inside whole-stage codegen.
+``records.json_values`` alone needs Python, for JSON of any depth."""
 
 from stratum.functions.text import blank_to_null, normalize_status, path_file_name
 from stratum.functions.temporal import business_date, load_date_from_path, parse_strict_timestamp
