@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratum.llm.ngrams import ngram_slots, sample_rows
+from stratum.llm.tables import stored
 from stratum.llm.words import text_bytes
 
 SIZE, BITS = 5, 20
@@ -35,23 +36,34 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[slots].sum(), -30, 30))))
 
 
-def _sampled_slots(docs: DataFrame, rows: int, among: DataFrame | None = None) -> list[np.ndarray]:
-    """The distinct slots of each text in a sample, of the documents ``among`` names or all."""
+def _sampled_slots(docs: DataFrame, rows: int, among: DataFrame | None = None) -> DataFrame:
+    """The distinct ``slots`` of each text in a sample, of the documents ``among`` names or all."""
 
-    @F.pandas_udf("binary")
+    @F.pandas_udf("array<int>")
     def slots(texts: pd.Series) -> pd.Series:
-        return pd.Series([np.unique(ngram_slots(t, SIZE, BITS)).astype(np.int32).tobytes() for t in texts])
+        return pd.Series([np.unique(ngram_slots(t, SIZE, BITS)).astype(np.int32) for t in texts])
 
-    found = sample_rows(docs, "doc_id", rows, among).select(slots(text_bytes()).alias("slots")).toArrow().column(0)
-    return [np.frombuffer(s.as_buffer(), np.int32) for s in found]
+    return sample_rows(docs, "doc_id", rows, among).select(slots(text_bytes()).alias("slots"))
 
 
-def _shares(texts: list[np.ndarray]) -> np.ndarray:
-    """The share of texts that have each slot."""
-    counts = np.zeros(1 << BITS, np.float32)
-    for slots in texts:
-        counts[slots] += 1
-    return counts / len(texts)
+def _telling_slots(sample: DataFrame, toxic_texts: int, other_texts: int) -> np.ndarray:
+    """The ``FEATURES`` slots that set toxic texts apart best, in ascending order."""
+    in_toxic = F.count_if("toxic") / toxic_texts
+    in_others = F.count_if(~F.col("toxic")) / other_texts
+    gain = (in_toxic - in_others) / F.sqrt(in_toxic + in_others + 1 / toxic_texts)
+    slots = sample.select("toxic", F.explode("slots").alias("slot")).groupBy("slot").agg(gain.alias("gain"))
+    return np.sort([r.slot for r in slots.orderBy(F.desc("gain"), "slot").limit(FEATURES).collect()])
+
+
+def _feature_table(texts: DataFrame, chosen: np.ndarray) -> np.ndarray:
+    """One row per text: 1 for each chosen slot that it has, and a last 1 for the bias."""
+    present = F.array_intersect("slots", F.lit(chosen.tolist()))
+    found = texts.select(present.alias("present")).toArrow().column(0).combine_chunks()
+    table = np.zeros((len(found), len(chosen) + 1), np.float32)
+    table[:, -1] = 1
+    rows = np.repeat(np.arange(len(found)), found.value_lengths().to_numpy(zero_copy_only=False))
+    table[rows, np.searchsorted(chosen, found.flatten().to_numpy())] = 1
+    return table
 
 
 def _minimise(toxic: np.ndarray, mixed: np.ndarray, prior: float, steps: int = 300) -> np.ndarray:
@@ -80,22 +92,15 @@ def fit_toxicity(docs: DataFrame, toxic: DataFrame, prior: float) -> ToxicityMod
     Samples at most ``MAX_TOXIC`` and ``MAX_UNLABELLED`` rows. Without toxic examples
     every text scores ``prior``.
     """
-    sides = [_sampled_slots(docs, MAX_TOXIC, toxic), _sampled_slots(docs, MAX_UNLABELLED)]
+    sample = stored(_sampled_slots(docs, MAX_TOXIC, toxic).withColumn("toxic", F.lit(True)).unionByName(
+        _sampled_slots(docs, MAX_UNLABELLED).withColumn("toxic", F.lit(False))), "toxicity-sample")
+    texts = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     weights = np.zeros(1 << BITS, np.float32)
     prior = min(max(prior, 1e-3), 0.5)
-    if not all(sides):
+    if len(texts) < 2:
         return ToxicityModel(weights, float(np.log(prior / (1 - prior))))
-    shares = [_shares(s) for s in sides]
-    gain = (shares[0] - shares[1]) / np.sqrt(shares[0] + shares[1] + 1 / len(sides[0]))
-    chosen = np.sort(np.argsort(-gain, kind="stable")[:FEATURES])
-    tables = []
-    for side in sides:
-        table = np.zeros((len(side), FEATURES + 1), np.float32)
-        table[:, -1] = 1
-        for row, slots in zip(table, side, strict=True):
-            row[np.flatnonzero(np.isin(chosen, slots, assume_unique=True))] = 1
-        tables.append(table)
-    fitted = _minimise(*tables, prior)
+    chosen = _telling_slots(sample, texts[True], texts[False])
+    fitted = _minimise(*(_feature_table(sample.where(side), chosen) for side in ("toxic", "not toxic")), prior)
     weights[chosen] = fitted[:-1]
     return ToxicityModel(weights, float(fitted[-1]))
 
