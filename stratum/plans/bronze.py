@@ -15,13 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from stratum import schemas
 from stratum.functions import load_date_from_path
-from stratum.sources import landing, storage
+from stratum.sources import filesystem, landing, storage
+from stratum.sources.filelog import FILE_KEY, FileLog
 
 FROM_PATH = "FROM_PATH"
 STATIC = "STATIC"
 CURRENT_DATE = "CURRENT_DATE"
 LOAD_DATE_MODES = (FROM_PATH, STATIC, CURRENT_DATE)
-FILE_KEY = ["load_date", "source_file_name"]
 
 
 def check_load_date_mode(mode: str, value: str | None) -> None:
@@ -66,31 +66,34 @@ def bronze_products_from_lines(lines: DataFrame, run_id: str, clock: dt.datetime
     return landing.parse_products(lines).withColumns(lineage(run_id, clock, mode, value)).select(*cols)
 
 
-def _new_files_only(spark: SparkSession, rows: DataFrame, dst: str, schema) -> DataFrame:
-    stored = storage.read_layer(spark, dst, schema, missing_ok=True).select(*FILE_KEY)
-    return storage.null_safe_anti_join(rows, stored, FILE_KEY)
+BRONZE_TABLES = {
+    "orders": (bronze_orders_from_lines, schemas.BRONZE_ORDERS),
+    "products": (bronze_products_from_lines, schemas.BRONZE_PRODUCTS),
+}
 
 
 def ingest(spark: SparkSession, src: str, dst: str, kind: str, run_id: str, clock: dt.datetime,
            mode: str = FROM_PATH, value: str | None = None, skip_stored: bool = True) -> DataFrame:
-    """Append the records of every file under ``src`` to the bronze table at
-    ``dst``, partitioned by load date. Returns the appended rows' plan.
+    """Append the records of every new file under ``src`` to the bronze table at
+    ``dst``, partitioned by load date. Returns the appended rows' plan. Files that
+    the table's file log names are listed but not read.
 
     ``kind`` is 'orders' or 'products'. Paths are taken relative to ``src``,
     so folder names above the raw files never affect the load date."""
     check_load_date_mode(mode, value)
-    lines = landing.read_lines(spark, src)
-    if kind == "orders":
-        rows, schema = bronze_orders_from_lines(lines, run_id, clock, mode, value), schemas.BRONZE_ORDERS
-    elif kind == "products":
-        rows, schema = bronze_products_from_lines(lines, run_id, clock, mode, value), schemas.BRONZE_PRODUCTS
-    else:
+    if kind not in BRONZE_TABLES:
         raise ValueError(f"unknown raw table kind {kind!r}")
+    typed, schema = BRONZE_TABLES[kind]
+    log = FileLog(spark, dst, schema)
+    files = landing.list_files(spark, src).select(
+        "path", load_date_column(mode, value, clock).alias("load_date"), F.col("file_name").alias("source_file_name"))
     if skip_stored:
-        rows = _new_files_only(spark, rows, dst, schema)
-    # Each raw file belongs to one load date and each task reads whole files or
-    # splits of one, so the write needs no shuffle to keep files per date few.
-    storage.append_partitioned(rows, dst, "load_date")
+        files = storage.null_safe_anti_join(files, log.stored_files(), FILE_KEY)
+    # One short row per new file: the reader needs their paths, and a file that lands from now on waits for the next run.
+    new = files.collect()
+    rows = typed(landing.read_files(spark, src, [f.path for f in new]), run_id, clock, mode, value)
+    if new or not filesystem.exists(spark, dst):
+        log.append(rows, spark.createDataFrame(new, files.schema))
     return rows
 
 

@@ -36,3 +36,14 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
         if not name.startswith(("_", ".")):
             return True
     return False
+
+
+def names(spark: SparkSession, path: str) -> set[str]:
+    """Names of what lies directly in a folder; none if it does not exist."""
+    fs, p = _fs_and_path(spark, path)
+    return {entry.getPath().getName() for entry in fs.listStatus(p)} if fs.exists(p) else set()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, p = _fs_and_path(spark, path)
+    fs.mkdirs(p)

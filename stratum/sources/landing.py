@@ -11,6 +11,7 @@ becoming NULL. Partition discovery is off: raw folders can nest several
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
@@ -31,15 +32,18 @@ def _decoded(c: Column) -> Column:
     return F.url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))
 
 
-def line_columns(spark: SparkSession, root: str) -> list[Column]:
-    """``file_path`` (relative to ``root``), ``file_name`` and ``line`` from a
-    text scan's ``value`` and file metadata."""
+def file_columns(spark: SparkSession, root: str) -> list[Column]:
+    """``file_path`` (relative to ``root``) and ``file_name`` from a scan's file metadata."""
     prefix = filesystem.qualified(spark, root.rstrip("/")).rstrip("/") + "/"
     decoded = _decoded(F.col("_metadata.file_path"))
     rel = F.when(decoded.startswith(F.lit(prefix)),
                  F.substring(decoded, len(prefix) + 1, 1 << 30)).otherwise(decoded)
-    return [rel.alias("file_path"), _decoded(F.col("_metadata.file_name")).alias("file_name"),
-            F.col("value").alias("line")]
+    return [rel.alias("file_path"), _decoded(F.col("_metadata.file_name")).alias("file_name")]
+
+
+def line_columns(spark: SparkSession, root: str) -> list[Column]:
+    """The file columns and ``line`` from a text scan."""
+    return [*file_columns(spark, root), F.col("value").alias("line")]
 
 
 def read_lines(spark: SparkSession, root: str, sub: str | None = None) -> DataFrame:
@@ -55,6 +59,23 @@ def read_lines(spark: SparkSession, root: str, sub: str | None = None) -> DataFr
     return non_blank(raw.select(*line_columns(spark, base)))
 
 
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """``path``, ``file_path`` (relative to ``root``) and ``file_name`` of every file
+    under ``root``, without reading any."""
+    if not filesystem.exists(spark, root):
+        raise FileNotFoundError(f"no raw files at {root}")
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    return found.select("path", *file_columns(spark, root))
+
+
+def read_files(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
+    """Non-blank lines of the files at ``paths``, with the columns of ``read_lines``."""
+    if not paths:
+        return spark.createDataFrame([], "file_path string, file_name string, line string")
+    exact = [re.sub(r"([\\{}\[\]*?])", r"\\\1", p) for p in paths]  # a path may hold wildcard characters
+    return non_blank(spark.read.option("recursiveFileLookup", "true").text(exact).select(*line_columns(spark, root)))
+
+
 def non_blank(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return lines.where(~F.col(line_col).rlike(r"^\s*$"))
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stratum import schemas
 from stratum.plans import bronze
 from stratum.sources import landing, storage
+from stratum.sources.filelog import FILE_KEY, FileLog
 
 
 def start_order_ingest(spark: SparkSession, src: str, bronze_path: str, checkpoint: str, run_id: str,
@@ -31,8 +32,8 @@ def start_order_ingest(spark: SparkSession, src: str, bronze_path: str, checkpoi
             "load_date": bronze.load_date_column(bronze.FROM_PATH, None, None),
             "pipeline_run_id": F.lit(run_id),
         }).select(*schemas.names(schemas.BRONZE_ORDERS))
-        stored = storage.read_layer(spark, bronze_path, schemas.BRONZE_ORDERS, missing_ok=True).select(*bronze.FILE_KEY)
-        storage.append_partitioned(storage.null_safe_anti_join(out, stored, bronze.FILE_KEY), bronze_path, "load_date")
+        log = FileLog(spark, bronze_path, schemas.BRONZE_ORDERS)
+        log.append(storage.null_safe_anti_join(out, log.stored_files(), FILE_KEY), out)
 
     writer = rows.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
