@@ -5,12 +5,14 @@ Frequent words are classes of their own; the rest are classed by how they begin.
 context's representation is the sum of its words' vectors, each transformed by its
 position, and its product with all class vectors gives normalised class probabilities.
 The vectors are trained by noise-contrastive estimation: first on a sample, then by
-every task on its own texts, whose results are averaged. Word counts cover all texts.
+every task on all tokens of its own texts, and the tasks' results are averaged. Word
+counts cover all texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -28,8 +30,8 @@ CLASSES = OWN + SPELLED
 CONTEXT, WIDTH = 3, 24  # words before a word, and numbers in a vector
 HEAD = 1 << 18  # most frequent words, whose counts every task holds
 SAMPLE_TEXTS = 4000  # for the first training
-EVERY = 16  # of so many tokens of each text, one is trained on by the tasks
 NOISE, BATCH = 8, 2048
+SHUFFLED = 1 << 19  # tokens that a task holds and trains on in random order
 END = np.uint64(xxh64_intdigest(b" "))  # no word has a space
 
 Parameters = list[np.ndarray]  # context vectors by position, class vectors, class biases
@@ -99,32 +101,37 @@ def _contexts(classes: np.ndarray) -> np.ndarray:
     return np.stack([padded[CONTEXT - 1 - i: len(padded) - 1 - i] for i in range(CONTEXT)], axis=1)
 
 
-def _train(start: Parameters, contexts: np.ndarray, targets: np.ndarray, noise: np.ndarray, rate: float) -> Parameters:
-    """Tell each true class from ``NOISE`` classes drawn from ``noise``, one batch after another."""
-    parts = [p.astype(np.float32) for p in start]
-    speeds = [np.full_like(p, 1e-6) for p in parts]
+def _train(parts: Parameters, speeds: Parameters, contexts: np.ndarray, targets: np.ndarray, noise: np.ndarray, rate: float) -> None:
+    """Tell each true class from ``NOISE`` classes drawn from ``noise``, one batch after another
+    in random order. Changes ``parts``, and ``speeds``, the sums of their squared slopes."""
     rng = np.random.default_rng(len(targets))
+    order = rng.permutation(len(targets))
     log_noise = np.log(NOISE * noise).astype(np.float32)
-    for at in range(0, len(targets), BATCH):
-        before, true = contexts[at: at + BATCH], targets[at: at + BATCH]
+    for at in range(0, len(order), BATCH):
+        chosen = order[at: at + BATCH]
+        before, true = contexts[chosen], targets[chosen]
         rows = np.arange(len(true))[:, None]
-        asked = np.c_[true, rng.choice(CLASSES, (len(true), NOISE), p=noise)]
+        drawn = np.repeat(np.arange(CLASSES), rng.multinomial(len(true) * NOISE, noise))
+        asked = np.c_[true, rng.permutation(drawn).reshape(-1, NOISE)]
         meaning = sum(parts[0][i][before[:, i]] for i in range(CONTEXT))
         scores = (meaning @ parts[1].T + parts[2])[rows, asked] - log_noise[asked]
         error = 1 / (1 + np.exp(-np.clip(scores, -30, 30)))
         error[:, 0] -= 1
-        spread = np.bincount((rows * CLASSES + asked).ravel(), error.ravel(), len(true) * CLASSES).reshape(-1, CLASSES).astype(np.float32)
-        back = spread @ parts[1]
-        picked = np.zeros((len(true), CLASSES), np.float32)
-        slopes = [np.empty_like(parts[0]), spread.T @ meaning, spread.sum(axis=0)]
-        for i in range(CONTEXT):
-            picked[:] = 0
-            picked[rows[:, 0], before[:, i]] = 1
-            slopes[0][i] = picked.T @ back
+        spread = np.zeros(len(true) * CLASSES, np.float32)
+        np.add.at(spread, (rows * CLASSES + asked).ravel(), error.ravel())
+        spread = spread.reshape(-1, CLASSES)
+        back = (spread @ parts[1]).ravel()
+        places = before.astype(np.int64)[:, :, None] * WIDTH + np.arange(WIDTH)
+        slopes = [np.stack([np.bincount(places[:, i].ravel(), back, CLASSES * WIDTH).reshape(CLASSES, WIDTH) for i in range(CONTEXT)]),
+                  spread.T @ meaning, spread.sum(axis=0)]
         for part, speed, slope in zip(parts, speeds, slopes, strict=True):
             speed += (slope / len(true)) ** 2
             part -= rate * slope / len(true) / np.sqrt(speed)
-    return parts
+
+
+def _copies(parts: Parameters) -> tuple[Parameters, Parameters]:
+    """Parameters to train, and the speeds they start with."""
+    return [p.astype(np.float32) for p in parts], [np.full(p.shape, 1e-6, np.float32) for p in parts]
 
 
 def _log_shares(parameters: Parameters, classes: np.ndarray) -> float:
@@ -152,22 +159,21 @@ def _fit(docs: DataFrame, vocabulary) -> Parameters:
     texts = [np.frombuffer(t.as_py(), np.int16).astype(np.int64) for t in sample]
     if not texts:
         return [p.astype(np.float32) for p in start]
-    contexts, targets = np.concatenate([_contexts(t) for t in texts]), np.concatenate(texts)
-    order = rng.permutation(len(targets))
-    first = _train(start, contexts[order], targets[order], noise, 0.1)
+    first, speeds = _copies(start)
+    _train(first, speeds, np.concatenate([_contexts(t) for t in texts]), np.concatenate(texts), noise, 0.1)
 
     def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Train on this task's texts; give every number with the tokens behind it."""
-        before, true = [], []
-        for batch in batches:
-            for text in batch.column(0):
-                own = vocabulary.value.look_up(*_tokens(text.as_py()))[0].astype(np.int16)
-                chosen = slice(len(own) % EVERY, None, EVERY)
-                before.append(_contexts(own)[chosen])
-                true.append(own[chosen])
-        if true and (n := sum(map(len, true))):
-            order = np.random.default_rng(n).permutation(n)
-            parts = _train(first, np.concatenate(before)[order], np.concatenate(true)[order], noise, 0.02)
+        """Train on all tokens of this task's texts; give every number with the tokens behind it."""
+        parts, speeds = _copies(first)
+        held, waiting, n = [], 0, 0
+        for text in chain((t for batch in batches for t in batch.column(0)), [None]):  # None: the end
+            if text is not None:
+                held.append(vocabulary.value.look_up(*_tokens(text.as_py()))[0].astype(np.int16))
+                waiting += len(held[-1])
+            if waiting >= SHUFFLED or (text is None and waiting):
+                _train(parts, speeds, np.concatenate([_contexts(t) for t in held]), np.concatenate(held), noise, 0.02)
+                held, waiting, n = [], 0, n + waiting
+        if n:
             flat = np.concatenate([p.ravel() for p in parts]).astype(np.float64)
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * n), pa.array(np.full(len(flat), n))],
                                              ["place", "weighted", "n"])

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
+from stratum.llm import langmodel
 from stratum.llm.components import connected_components
 from stratum.llm.decontaminate import best_match, find_benchmark_items
 from stratum.llm.langmodel import score_texts
@@ -219,6 +220,17 @@ def test_language_model_beats_word_counts(spark):
     assert got[0].train_tokens == sum(len((t or "").split()) + 1 for t in train)
 
 
+@pytest.mark.parametrize("words", [4, 20])
+def test_every_task_learns_where_texts_end(spark, monkeypatch, words):
+    monkeypatch.setattr(langmodel, "SAMPLE_TEXTS", 1)  # leaves the learning to the tasks
+    rng = random.Random(12)
+    docs = frame(spark, [(i, " ".join([*rng.choices("abcdefgh", k=words - 1), "last"])) for i in range(100_000 // words)]).coalesce(1)
+    ends = spark.createDataFrame([(0, "a b last"), (1, "a b last c")], "doc_id long, text string")
+    got = {r.doc_id: r for r in score_texts(ends, docs).collect()}
+    # beyond what word counts give: "last" is always followed by the end, and never by "c"
+    assert got[0].score - got[0].base_score > got[1].score - got[1].base_score + 1
+
+
 def test_toxic_words_are_learned(spark):
     rng = random.Random(9)
     # invented insults, not words of any language
