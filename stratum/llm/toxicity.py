@@ -20,6 +20,7 @@ from stratum.llm.words import text_bytes
 
 SIZE, BITS = 5, 20
 FEATURES = 512  # n-grams that tell toxic texts best
+PASSAGE = 600  # bytes that are judged together
 MAX_TOXIC, MAX_UNLABELLED = 4000, 8000  # texts that the model is fitted on, at most
 
 
@@ -31,9 +32,14 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: bytes) -> float:
+        """The score of the worst passage. Passages overlap by half, so that long texts don't
+        gather a high score from single n-grams far apart."""
         slots = ngram_slots(text, SIZE, BITS)
-        slots = np.unique(slots[self.weights[slots] != 0])
-        return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[slots].sum(), -30, 30))))
+        at = np.flatnonzero(self.weights[slots])
+        half = at // (PASSAGE // 2)
+        found = np.unique(np.r_[half, half + 1] << BITS | np.r_[slots[at], slots[at]])
+        sums = np.bincount(found >> BITS, self.weights[found & (1 << BITS) - 1])
+        return float(1 / (1 + np.exp(-np.clip(self.bias + sums.max(initial=0), -30, 30))))
 
 
 def _sampled_slots(docs: DataFrame, rows: int, among: DataFrame | None = None) -> DataFrame:

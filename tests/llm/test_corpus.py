@@ -8,12 +8,13 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from stratum.llm import langmodel
+from stratum.llm import langmodel, toxicity
 from stratum.llm.components import connected_components
 from stratum.llm.decontaminate import best_match, find_benchmark_items
 from stratum.llm.langmodel import score_texts
 from stratum.llm.language import fit_languages, identify_language
 from stratum.llm.mixing import mix_sources
+from stratum.llm.ngrams import ngram_slots
 from stratum.llm.passages import remove_repeated_passages
 from stratum.llm.simhash import plan_parts, simhash_near_duplicates, text_fingerprint
 from stratum.llm.suffixes import repeated_passages
@@ -244,6 +245,17 @@ def test_toxic_words_are_learned(spark):
     assert all(0 <= r[0] < 0.7 for r in df.select(toxicity_score(df, none)).collect())
 
 
+def test_toxicity_does_not_add_up_over_long_texts():
+    words = [b"zurkle", b"vomplet", b"grunfo"]  # invented insults, not words of any language
+    weights = np.zeros(1 << toxicity.BITS, np.float32)
+    for word in words:
+        weights[ngram_slots(word, toxicity.SIZE, toxicity.BITS)[1]] = 1
+    model = toxicity.ToxicityModel(weights, -1.5)
+    filler = b" mild" * 400
+    assert model.score(filler + b" " + b" ".join(words) + filler) >= 0.7
+    assert model.score(filler.join(b" " + w for w in words)) < 0.7
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(10)
     rows = [(i, " ".join(prose(rng, 40, ("abcd", "efgh", "ijkl")[i % 3])), "xyz"[i % 3], "s", 0, "") for i in range(300)]
