@@ -1,10 +1,12 @@
 """Removal of passages that an earlier document already has.
 
 Each run of ``window`` words is an edge of a de Bruijn graph, leading from its first
-``window - 1`` words to its last. Edges that follow each other are compacted into
-paths before anything is compared, so a shared passage costs one row per path and
-document instead of one per word. Source coordinates lead from the paths back to the
-words to remove.
+``window - 1`` words to its last. Edges that follow each other in a document are joined
+into paths before anything is compared, so a shared passage costs one row per path and
+document instead of one per word. Paths are cut where an edge's hash says so, not where
+the graph branches: equal passages are then cut alike without a look at other documents.
+Edges and paths are equal if their 64-bit hashes are; their words are not compared again.
+Source coordinates lead from the paths back to the words to remove.
 """
 
 from __future__ import annotations
