@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stratum.llm.decontaminate import find_benchmark_items
 from stratum.llm.mixing import mix_sources
 from stratum.llm.passages import remove_repeated_passages
-from stratum.llm.simhash import simhash_near_duplicates
+from stratum.llm.simhash import fingerprint, near_duplicate_classes
 from stratum.llm.tables import broadcast_if_small, stored
 from stratum.llm.toxicity import fit_from_labels, toxicity_score
 
@@ -25,14 +25,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest ``doc_id`` of each group of near copies, once.
+    """Keep one document of each group of near copies: that of the smallest ``doc_id``, or
+    one without ``doc_id`` if no other is in the group.
 
-    Documents without ``doc_id`` can't stand for a group: of those, equal texts go.
+    Rows are told apart by ``doc_id`` and text, so different texts may share a ``doc_id``.
     """
-    groups = simhash_near_duplicates(docs.where("doc_id is not null"), shingle_words=3, max_bits=3)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    nameless = docs.where("doc_id is null").dropDuplicates(["text"])
-    return docs.join(kept, "doc_id").dropDuplicates(["doc_id"]).select(docs.columns).unionByName(nameless)
+    key = F.xxhash64("doc_id", "text")
+    prints = stored(docs.select("doc_id", key.alias("row"), fingerprint("text", 3).alias("fingerprint")), "row-fingerprints")
+    groups = near_duplicate_classes(prints.select(F.col("row").alias("doc_id"), "fingerprint"), max_bits=3)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row")).alias("first")
+    firsts = prints.groupBy("fingerprint").agg(first).join(groups, "fingerprint").select("component_id", "first.*")
+    kept = firsts.groupBy("component_id").agg(first).select(F.col("first.row").alias("_row"))
+    return docs.withColumn("_row", key).join(kept, "_row").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
+from corpus_pipeline import keep_one_of_near_copies
 from stratum.llm import langmodel, toxicity
 from stratum.llm.components import connected_components
 from stratum.llm.decontaminate import best_match, find_benchmark_items
@@ -119,6 +120,15 @@ def test_simhash_groups_equal_all_pairs(spark, texts):
     assert sorted((str(r[0]), r[1] % 2**64, str(r[2])) for r in got) == sorted(want)
 
 
+def test_one_of_each_group_of_near_copies_is_kept(spark):
+    rng = random.Random(13)
+    a, b, c, d = (" ".join(prose(rng, 300)) for _ in range(4))
+    near = {t: t + " " for t in (a, c)}  # other texts with the same words
+    rows = [(1, a), (1, b), (2, near[a]), (None, near[a]), (None, c), (None, near[c]), (3, d), (3, d), (None, d)]
+    got = keep_one_of_near_copies(spark, frame(spark, rows), "").collect()
+    assert sorted((str(r.doc_id), r.text.strip()) for r in got) == sorted([("1", a), ("1", b), ("None", c), ("3", d)])
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 200)] + [(500, 400), (7, 7), (None, 3)], "a long, b long")
     got = {r.node: r.component for r in connected_components(links).collect()}
