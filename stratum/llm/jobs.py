@@ -1,19 +1,23 @@
-"""Jobs over stored corpus tables: ``(spark, root) -> DataFrame``, reading
-``<root>/<name>.parquet``. Each applies one operator to a whole table."""
+"""Jobs over corpus tables. Each applies one operator to a whole table: ``(spark, root)``
+jobs to the stored ``<root>/<name>.parquet``, the others to the table they are given."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratum.llm.chat import format_conversations, read_conversations
+from stratum.llm.clusters import cluster_vectors
 from stratum.llm.decontaminate import find_benchmark_items
 from stratum.llm.langmodel import score_texts
 from stratum.llm.language import fit_languages, identify_language
 from stratum.llm.mixing import mix_sources
 from stratum.llm.ngrams import crc_remainder
 from stratum.llm.passages import remove_repeated_passages
+from stratum.llm.runs import collapse_periodic_runs
 from stratum.llm.simhash import simhash_near_duplicates
 from stratum.llm.suffixes import repeated_passages
+from stratum.llm.tables import stored
 from stratum.llm.toxicity import fit_from_labels, toxicity_score
 from stratum.llm.vectors import near_duplicate_vectors
 from stratum.llm.warc import read_warc, write_warc
@@ -88,3 +92,27 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     mixed = mix_sources(read_table(spark, root, "documents"), weights=(5, 2, 1), max_repeats=3)
     return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target",
                         (F.col("mix.size") * F.col("mix.copies")).alias("taken"))
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Per document, its longest stretch of words that repeat at a fixed distance, and digests
+    of all such stretches and of the text that is left when each is cut to one period."""
+    found = collapse_periodic_runs(docs.select("doc_id", "text")).select("doc_id", "periodic.*")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length, -r.start, -r.period)))
+    lines = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r.start, r.length, r.period))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.col2")).alias("start"),
+        F.col("longest.length"), (-F.col("longest.col3")).alias("period"),
+        F.floor(1000 * F.col("longest.length") / -F.col("longest.col3")).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Forty k-means clusters of all embeddings."""
+    return cluster_vectors(read_table(spark, root, "embeddings"), clusters=40, rounds=5)
+
+
+def conversation_round_trip(turns: DataFrame) -> DataFrame:
+    """Format all conversations, store them, and sum up what is read back."""
+    return read_conversations(stored(format_conversations(turns), "conversations"))
