@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from stratum import schemas
 from stratum.functions import business_date, parse_strict_timestamp
 from stratum.jobs._inputs import RUN_ID, bronze_orders, bronze_products
-from stratum.plans import corrections, silver
+from stratum.plans import changes, corrections, gold, silver
+from stratum.plans.flow import Lake
 from stratum.session import new_work_dir
 from stratum.sources import storage
 from stratum.sources.tables import table_path
@@ -34,6 +35,18 @@ def apply_corrected_resends(spark: SparkSession, root: str) -> DataFrame:
     return storage.read_layer(spark, curated, schemas.CURATED_ORDERS)
 
 
+def silver_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Builds silver and gold, lets corrected and updated resends take effect in both, and
+    lists how each order that this changed read before and after."""
+    lake = Lake(new_work_dir(spark, "change-feed"))
+    orders, products = table_path(root, "bronze_orders"), table_path(root, "bronze_products")
+    silver.bronze_to_silver(spark, orders, products, lake.curated, lake.rejected, RUN_ID)
+    gold.silver_to_gold(spark, lake.curated, lake.daily_product_sales, lake.category_sales, rebuild=True)
+    corrections.apply_resends(spark, orders, products, lake.curated, RUN_ID)
+    changes.update_gold(spark, lake.curated, lake.daily_product_sales, lake.category_sales)
+    return changes.read_feed(spark, lake.curated)
+
+
 def orders_with_product_version(spark: SparkSession, root: str) -> DataFrame:
     """Accepted orders with the product details that were in force on the order day."""
     orders = bronze_orders(spark, root).select(*silver.BRONZE_ORDER_COLUMNS)

@@ -268,10 +268,10 @@ def register_gold_tables(spark: SparkSession, root: str, database: str = "gold")
     catalog.register_gold(spark, database, daily, cat)
     return spark.sql(f"""
         SELECT 'daily_product_sales' AS table_name, order_date, count(*) AS rows
-        FROM {database}.daily_product_sales GROUP BY order_date
+        FROM daily_product_sales GROUP BY order_date
         UNION ALL
         SELECT 'category_sales' AS table_name, order_date, count(*) AS rows
-        FROM {database}.category_sales GROUP BY order_date""")
+        FROM category_sales GROUP BY order_date""")
 
 
 # Category comparison over the registered gold tables: revenue, units and
@@ -281,7 +281,7 @@ SELECT category,
        round(sum(total_sales), 2) AS sales,
        sum(total_quantity) AS quantity,
        count(DISTINCT order_date) AS days
-FROM {database}.category_sales
+FROM category_sales
 GROUP BY category
 ORDER BY sales DESC, category
 """
@@ -289,12 +289,12 @@ ORDER BY sales DESC, category
 
 def gold_sql_adhoc(spark: SparkSession, root: str, sql: str = CATEGORY_COMPARISON_SQL,
                    database: str = "gold") -> DataFrame:
-    """Analysts' SQL text over the registered gold tables ({database} is filled in)."""
+    """Analysts' SQL text over the gold tables, which it finds by their plain names."""
     work = new_work_dir(spark, "gold-sql")
     daily, cat = f"{work}/daily_product_sales", f"{work}/category_sales"
     gold.write_gold(curated_orders(spark, root), daily, cat)
     catalog.register_gold(spark, database, daily, cat)
-    return catalog.run_sql(spark, sql.format(database=database))
+    return catalog.run_sql(spark, sql, database)
 
 
 # Expected-result SQL (DuckDB dialect) over curated_orders registered under its name.

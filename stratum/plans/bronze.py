@@ -2,9 +2,10 @@
 
 Each non-blank line becomes one bronze row with the declared fields, the
 malformed text in ``_corrupt_record``, the file's name, one ingest time for
-the whole write, a load date and the run id. A file already stored under the
-same (load_date, source_file_name), NULL matching NULL, is skipped, so the
-ingest can be re-run or restarted without adding any row twice.
+the whole write, a load date and the run id. The rows of a load become visible
+all at once. A file that has been loaded is skipped, whatever date its rows were
+stamped with, so the ingest can be re-run or restarted after a stop at any point:
+no row is lost and none is added twice.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from stratum import schemas
 from stratum.functions import load_date_from_path
-from stratum.sources import filesystem, landing, storage
-from stratum.sources.filelog import FILE_KEY, FileLog
+from stratum.sources import filesystem, landing
+from stratum.sources.filelog import FileLog
 
 FROM_PATH = "FROM_PATH"
 STATIC = "STATIC"
@@ -85,15 +86,15 @@ def ingest(spark: SparkSession, src: str, dst: str, kind: str, run_id: str, cloc
         raise ValueError(f"unknown raw table kind {kind!r}")
     typed, schema = BRONZE_TABLES[kind]
     log = FileLog(spark, dst, schema)
-    files = landing.list_files(spark, src).select(
-        "path", load_date_column(mode, value, clock).alias("load_date"), F.col("file_name").alias("source_file_name"))
+    files = landing.list_files(spark, src)
+    earlier = files.limit(0)
     if skip_stored:
-        files = storage.null_safe_anti_join(files, log.stored_files(), FILE_KEY)
+        files, earlier = log.new_files(files)
     # One short row per new file: the reader needs their paths, and a file that lands from now on waits for the next run.
     new = files.collect()
     rows = typed(landing.read_files(spark, src, [f.path for f in new]), run_id, clock, mode, value)
     if new or not filesystem.exists(spark, dst):
-        log.append(rows, spark.createDataFrame(new, files.schema))
+        log.append(rows, spark.createDataFrame(new, files.schema).unionByName(earlier), run_id)
     return rows
 
 

@@ -9,9 +9,11 @@ from stratum import schemas
 from stratum.operators.dedup import first_per_key
 from stratum.operators.enrich import lookup_left_join
 from stratum.operators.quality import classify
-from stratum.plans import silver
-from stratum.session import checkpoint_root
+from stratum.plans import changes, silver
+from stratum.plans.flow import Lake
 from stratum.sources import storage
+from stratum.sources.commits import Change
+from stratum.sources.filelog import FileLog
 
 DETAILS = ["product_name", "category", "brand"]
 
@@ -32,33 +34,58 @@ def latest_valid_copies(classified: DataFrame) -> DataFrame:
 def apply_resends(spark: SparkSession, bronze_orders_path: str, bronze_products_path: str,
                   curated_path: str, run_id: str) -> None:
     """Replace curated orders by their latest valid copies, and add orders whose first
-    copy was invalid. The result follows from bronze alone, so a run can be repeated."""
+    copy was invalid. The result follows from bronze alone, so a run can be repeated.
+    The change feed gets one row per order that this changes."""
     orders = silver.read_bronze_orders(spark, bronze_orders_path).select(*silver.BRONZE_ORDER_COLUMNS)
     hot_ids, hot_products = silver.hot_order_keys(orders)
     latest = latest_valid_copies(silver.classify_orders(orders, hot=hot_ids))
     lookup = silver.product_lookup(silver.read_bronze_products(spark, bronze_products_path))
-    storage.overwrite_partitioned(silver.curate(latest, lookup, run_id, hot=hot_products), curated_path, "load_date",
-                                  dynamic=False)
+    change = Change(spark)
+    change.replace(silver.curate(latest, lookup, run_id, hot=hot_products), curated_path, "load_date")
+    changes.record(change, curated_path)
+    change.commit()
 
 
 def repair_unknown_products(spark: SparkSession, curated_path: str, bronze_products: DataFrame) -> DataFrame:
     """Give curated orders stored without product details those that have arrived since.
-
-    Rewrites only the load dates of such orders, and returns the repaired orders."""
-    checkpoint_root(spark)
+    Rewrites only the load dates of such orders, records what changes in the change feed,
+    and returns the repaired orders."""
     curated = storage.read_layer(spark, curated_path, schemas.CURATED_ORDERS)
     unknown = (F.col("product_name") == silver.UNKNOWN) & (F.col("category") == silver.UNKNOWN) & (F.col("brand") == silver.UNKNOWN)
     lookup = silver.product_lookup(bronze_products)
-    # Both results are read from the files that the write replaces, so they are stored first.
-    repaired = curated.where(unknown).drop(*DETAILS).join(lookup, "product_id").select(*curated.columns).checkpoint()
+    repaired = curated.where(unknown).drop(*DETAILS).join(lookup, "product_id").select(*curated.columns)
     loads = repaired.select(F.col("load_date").alias("_load")).distinct()
     renamed = lookup.withColumnsRenamed({c: f"_{c}" for c in DETAILS})
     rows = curated.join(loads, F.col("load_date").eqNullSafe(F.col("_load")), "left_semi").join(renamed, "product_id", "left")
     rows = rows.withColumns({c: F.when(unknown, F.coalesce(f"_{c}", c)).otherwise(F.col(c)) for c in DETAILS})
-    storage.overwrite_partitioned(rows.select(*curated.columns).checkpoint(), curated_path, "load_date", dynamic=True)
+    change = Change(spark)
+    if change.replace_partitions(rows.select(*curated.columns), curated_path, "load_date"):
+        changes.record(change, curated_path)
+        change.commit()
     return repaired
 
 
+def retract_run(spark: SparkSession, lake: Lake, run_id: str, silver_run_id: str) -> None:
+    """Take back what the ingest run ``run_id`` added, as if it had never run.
+
+    Its rows leave both bronze tables, and its files count as new again. Silver is rebuilt
+    from the rows left, since other copies of an order or product may take effect now, and
+    gold follows from the change feed. A stopped call can be repeated."""
+    change = Change(spark)
+    for table, schema in ((lake.bronze_orders, schemas.BRONZE_ORDERS), (lake.bronze_products, schemas.BRONZE_PRODUCTS)):
+        rows = storage.read_layer(spark, table, schema)
+        wrong = F.col("pipeline_run_id").eqNullSafe(F.lit(run_id))
+        loads = [r.load_date for r in rows.where(wrong).select("load_date").distinct().collect()]  # calendar days
+        if loads:
+            held = F.col("load_date").isin([d for d in loads if d]) | (F.col("load_date").isNull() if None in loads else F.lit(False))
+            change.replace_partitions(rows.where(held & ~wrong), table, "load_date", also=[d or storage.NULL_FOLDER for d in loads])
+            FileLog(spark, table, schema).forget(change, run_id)
+    change.commit()
+    silver.bronze_to_silver(spark, lake.bronze_orders, lake.bronze_products, lake.curated, lake.rejected, silver_run_id,
+                            record=changes.record)
+    changes.update_gold(spark, lake.curated, lake.daily_product_sales, lake.category_sales)
+
+
 def product_versions(bronze_products: DataFrame) -> DataFrame:
     """Per product id, its ``first`` complete record and, for each load date, the last one.
 

@@ -12,6 +12,8 @@ broken by the remaining raw columns, which makes every run choose the same row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -22,6 +24,7 @@ from stratum.operators.dedup import DEFAULT_HOT_ROWS, arrival_rank, first_per_ke
 from stratum.operators.enrich import lookup_left_join
 from stratum.operators.quality import Rule, all_failures, classify, complete_rows, first_failure
 from stratum.sources import storage
+from stratum.sources.commits import Change
 
 ORDER_KEYS = ["order_id", "customer_id", "product_id"]
 PRODUCT_COLUMNS = ["product_id", "product_name", "category", "brand"]
@@ -169,21 +172,28 @@ def silver_frames(bronze_orders: DataFrame, bronze_products: DataFrame, run_id:
 
 def bronze_to_silver(spark: SparkSession, bronze_orders_path: str, bronze_products_path: str,
                      curated_path: str, rejected_path: str, run_id: str,
-                     hot_rows: int | None = DEFAULT_HOT_ROWS) -> None:
+                     hot_rows: int | None = DEFAULT_HOT_ROWS, record: Callable[[Change, str], None] | None = None) -> None:
     """Rebuild both silver tables from all of bronze.
 
     Silver is a function of the whole bronze history (deduplication spans all
-    loads), so each run replaces both tables. Running again, or again after a
-    stop between the two writes, leaves the same rows and never copies."""
+    loads), so each run replaces both tables. Readers keep the old tables until both
+    new ones are complete and hold as many rows as bronze; then both switch at once.
+    A stopped run changes nothing. ``record`` adds to the change before the switch,
+    such as ``changes.record``, which writes the change feed."""
     orders = read_bronze_orders(spark, bronze_orders_path)
     products = read_bronze_products(spark, bronze_products_path)
     classified, curated, rejected = silver_frames(orders, products, run_id, hot_rows)
     classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        storage.overwrite_partitioned(curated, curated_path, "load_date", dynamic=False)
-        storage.overwrite_partitioned(rejected, rejected_path, "load_date", dynamic=False)
+        change = Change(spark)
+        written = change.replace(curated, curated_path, "load_date") + change.replace(rejected, rejected_path, "load_date")
     finally:
         classified.unpersist()
+    if written != (expected := orders.count()):
+        raise RuntimeError(f"curated and rejected orders have {written} rows, bronze has {expected}")
+    if record:
+        record(change, curated_path)
+    change.commit()
 
 
 def classify_new_rows(history: DataFrame, new_rows: DataFrame,
@@ -220,8 +230,10 @@ def append_new_loads(spark: SparkSession, history: DataFrame, new_rows: DataFram
     before stored ones can displace earlier winners and needs ``bronze_to_silver``."""
     curated, rejected = curate_new_rows(history, new_rows, products, run_id)
     curated = curated.persist(StorageLevel.MEMORY_AND_DISK)
-    storage.append_partitioned(curated, curated_path, "load_date", rebalance=True)
-    storage.append_partitioned(rejected, rejected_path, "load_date", rebalance=True)
+    change = Change(spark)
+    change.append(curated, curated_path, "load_date", rebalance=True)
+    change.append(rejected, rejected_path, "load_date", rebalance=True)
+    change.commit()
     return curated
 
 

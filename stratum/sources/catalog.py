@@ -44,5 +44,12 @@ def register_gold(spark: SparkSession, database: str, daily_path: str, category_
     register_table(spark, f"{database}.category_sales", category_path, schemas.CATEGORY_SALES, "order_date")
 
 
-def run_sql(spark: SparkSession, text: str) -> DataFrame:
-    return spark.sql(text)
+def run_sql(spark: SparkSession, text: str, database: str | None = None) -> DataFrame:
+    """Run SQL text as it is; tables named without a database are those of ``database``."""
+    before = spark.catalog.currentDatabase()
+    try:
+        if database:
+            spark.catalog.setCurrentDatabase(database)
+        return spark.sql(text)
+    finally:
+        spark.catalog.setCurrentDatabase(before)

@@ -1,45 +1,53 @@
-"""A log of the raw files that a table holds, so that a load reads only new ones.
+"""The raw files that a table holds, so that a load reads only new ones.
 
-It lies beside the table, in ``<table>_files``. A load is entered under ``begun`` before
-it appends rows and under ``done`` afterwards, with its files. While an entry under
-``begun`` has no counterpart, a load was stopped midway, and the table itself is asked
-which files it holds. The same goes for a table that was filled without a log.
+A file counts as loaded by its path. The paths lie in ``<table>_loaded``, a table of its
+own that changes together with the loaded one: both hold a load's files or neither does.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stratum.functions import load_date_from_path
 from stratum.sources import filesystem, storage
+from stratum.sources.commits import Change, folders_of
 
-FILE_KEY = ["load_date", "source_file_name"]
+ENTRIES = StructType().add("file_path", "string").add("pipeline_run_id", "string")
+NAMES = ["load_date", "source_file_name"]
 
 
 class FileLog:
-    def __init__(self, spark: SparkSession, table: str, schema: StructType):
-        self.spark, self.table, self.schema = spark, table, schema
-        root = f"{table.rstrip('/')}_files"
-        self.begun, self.done = f"{root}/begun", f"{root}/done"
-        finished = filesystem.names(spark, self.done)
-        self.stopped = filesystem.names(spark, self.begun) - finished
-        self.complete = bool(finished) and not self.stopped
-
-    def stored_files(self) -> DataFrame:
-        """Load date and name of each file whose rows the table holds."""
-        if self.complete:
-            return self.spark.read.schema(StructType([self.schema[c] for c in FILE_KEY])).parquet(self.done)
-        return storage.read_layer(self.spark, self.table, self.schema, missing_ok=True).select(*FILE_KEY).distinct()
-
-    def append(self, rows: DataFrame, files: DataFrame) -> None:
-        """Append ``rows``, which come from ``files``, to the table and enter them."""
-        load = f"run={uuid.uuid4().hex}"
-        earlier = None if self.complete else self.stored_files()
-        filesystem.make_folder(self.spark, f"{self.begun}/{load}")
-        storage.append_partitioned(rows, self.table, "load_date")
-        entered = files.select(*FILE_KEY)
-        (entered if earlier is None else entered.unionByName(earlier)).distinct().write.parquet(f"{self.done}/{load}")
-        for name in self.stopped:  # its files are entered with this load's
-            filesystem.make_folder(self.spark, f"{self.done}/{name}")
+    def __init__(self, spark: SparkSession, table: str, schema: StructType) -> None:
+        self.spark, self.table, self.schema = spark, table.rstrip("/"), schema
+        self.log = f"{self.table}_loaded"
+
+    def new_files(self, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Split ``files``, which have ``file_path`` and ``file_name``, into those to load and
+        those that a table filled without this log has: these are known by the load date in
+        their path and by their name, and are to be entered with the next load."""
+        if folders_of(self.spark, self.log) is not None:
+            known = storage.read_layer(self.spark, self.log, ENTRIES)
+            return storage.null_safe_anti_join(files, known, ["file_path"]), files.limit(0)
+        if not filesystem.exists(self.spark, self.table):
+            return files, files.limit(0)
+        rows = storage.read_layer(self.spark, self.table, self.schema)
+        named = files.withColumns({"load_date": load_date_from_path("file_path"), "source_file_name": files.file_name})
+        new = storage.null_safe_anti_join(named, rows, NAMES).select(files.columns)
+        return new, storage.null_safe_anti_join(files, new, ["file_path"])
+
+    def append(self, rows: DataFrame, files: DataFrame, run_id: str) -> int:
+        """Append the rows of ``files`` to the table and enter their paths, in one change.
+        Returns the number of rows."""
+        change = Change(self.spark)
+        n = change.append(rows, self.table, "load_date")
+        change.append(files.select("file_path").distinct().withColumn("pipeline_run_id", F.lit(run_id)), self.log)
+        change.commit()
+        return n
+
+    def forget(self, change: Change, run_id: str) -> None:
+        """Let the files that a run has loaded count as new again, once ``change`` is committed."""
+        if folders_of(self.spark, self.log) is not None:
+            entries = storage.read_layer(self.spark, self.log, ENTRIES)
+            change.replace(entries.where(~F.col("pipeline_run_id").eqNullSafe(F.lit(run_id))), self.log)

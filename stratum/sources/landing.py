@@ -119,8 +119,7 @@ def _text(name: str) -> Column:
 def text_field(name: str) -> Column:
     """A JSON string as its content; a number or boolean as its JSON text;
     NULL for objects, arrays, null and missing keys."""
-    t = field_type(name)
-    return F.when(t.rlike(r"^(STRING|BOOLEAN)$") | t.rlike(_NUMERIC_TYPE), _text(name))
+    return F.when(field_type(name).rlike(rf"^(STRING|BOOLEAN)$|{_NUMERIC_TYPE}"), raw_value_text(name))
 
 
 def _numeric_source(name: str) -> Column:
@@ -168,9 +167,9 @@ def _num_text(n: str) -> Column:
     return F.when(t.rlike(_NUMERIC_TYPE) | (t == F.lit("STRING")), F.col(f"_s_{n}"))
 
 
-def _text_value(n: str) -> Column:
+def _text_value(n: str, line_col: str) -> Column:
     t = F.col(f"_t_{n}")
-    return F.when(t.rlike(r"^(STRING|BOOLEAN)$") | t.rlike(_NUMERIC_TYPE), F.col(f"_s_{n}"))
+    return F.when(t.rlike(_NUMERIC_TYPE), raw_value_text(n, line_col)).when(t.rlike(r"^(STRING|BOOLEAN)$"), F.col(f"_s_{n}"))
 
 
 def _present(n: str) -> Column:
@@ -178,12 +177,12 @@ def _present(n: str) -> Column:
     return t.isNotNull() & (t != F.lit("VOID"))
 
 
-def _converted(name: str, kind: T.DataType) -> Column:
+def _converted(name: str, kind: T.DataType, line_col: str) -> Column:
     if isinstance(kind, T.IntegerType):
         return to_whole_int(_num_text(name))
     if isinstance(kind, T.DoubleType):
         return to_declared_double(_num_text(name))
-    return _text_value(name).try_cast(kind)
+    return _text_value(name, line_col).try_cast(kind)
 
 
 def parse_records(lines: DataFrame, fields: Fields, line_col: str = "line") -> DataFrame:
@@ -194,7 +193,7 @@ def parse_records(lines: DataFrame, fields: Fields, line_col: str = "line") -> D
     names = [n for n, _ in fields]
     df = _staged_fields(lines, names, line_col)
     obj = F.col("is_object")
-    values = {n: _converted(n, kind) for n, kind in fields}
+    values = {n: _converted(n, kind, line_col) for n, kind in fields}
     bad = {n: _present(n) & v.isNull() for n, v in values.items()}
     df = df.withColumns({n: F.when(obj, v) for n, v in values.items()}).withColumn(
         "bad_fields", F.when(obj, F.array_compact(F.array(*[F.when(test, F.lit(n)) for n, test in bad.items()]))))

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stratum import schemas
 from stratum.plans import bronze
-from stratum.sources import landing, storage
-from stratum.sources.filelog import FILE_KEY, FileLog
+from stratum.sources import landing
+from stratum.sources.filelog import FileLog
 
 
 def start_order_ingest(spark: SparkSession, src: str, bronze_path: str, checkpoint: str, run_id: str,
@@ -17,23 +17,24 @@ def start_order_ingest(spark: SparkSession, src: str, bronze_path: str, checkpoi
 
     Files are read as text with a fixed schema (no inference). Each micro-batch
     types the records, stamps its processing time as the ingest time and the
-    load date from the file path, skips files already stored under the same
-    load date and name, and appends by load date; a batch re-run after a
-    restart therefore adds nothing twice."""
+    load date from the file path, skips files already loaded, and appends the rows
+    of the others all at once; a batch re-run after a restart therefore adds
+    nothing twice."""
     lines = (spark.readStream.format("text").option("recursiveFileLookup", "true")
              .option("maxFilesPerTrigger", files_per_batch).load(src))
     rows = lines.select(*landing.line_columns(spark, src))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = landing.parse_orders(landing.non_blank(batch))
+        log = FileLog(spark, bronze_path, schemas.BRONZE_ORDERS)
+        new, _ = log.new_files(batch)
+        parsed = landing.parse_orders(landing.non_blank(new))
         out = parsed.withColumns({
             "source_file_name": F.col("file_name"),
             "ingestion_timestamp": F.current_timestamp(),
             "load_date": bronze.load_date_column(bronze.FROM_PATH, None, None),
             "pipeline_run_id": F.lit(run_id),
         }).select(*schemas.names(schemas.BRONZE_ORDERS))
-        log = FileLog(spark, bronze_path, schemas.BRONZE_ORDERS)
-        log.append(storage.null_safe_anti_join(out, log.stored_files(), FILE_KEY), out)
+        log.append(out, batch, run_id)
 
     writer = rows.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -20,12 +20,15 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Struct
 from stratum import schemas
 from stratum.operators.aggregates import countable_rows, round_half_up
 from stratum.session import checkpoint_root
-from stratum.sources import storage
+from stratum.sources import filesystem, storage
+from stratum.streaming import state
 
 STATE = StructType([StructField("category", StringType()), StructField("order_id", StringType()),
                     StructField("batch", LongType()), StructField("quantity", LongType()),
                     StructField("amount", DoubleType()), StructField("order_date", DateType())])
 
+HORIZON = StructType([StructField("first_open", StringType())])
+
 
 def _gold(state_rows: DataFrame) -> DataFrame:
     return state_rows.groupBy("order_date", "category").agg(
@@ -40,18 +43,33 @@ def start_category_sales(spark: SparkSession, curated_src: str, gold_path: str,
     """Keep gold category sales current from a stream of curated order files.
 
     With ``max_lateness_days``, rows without a load date or arriving more than
-    that many days after their order day are ignored."""
+    that many days after their order day are ignored. Load dates must then arrive in
+    order: what is remembered of an order day is dropped once a load has arrived that
+    is too late for it, and rows of that day no longer count."""
     stream = (spark.readStream.schema(schemas.CURATED_ORDERS).option("maxFilesPerTrigger", files_per_batch)
               .parquet(curated_src))
     state_path = f"{state_root.rstrip('/')}/open_groups"
+    horizon_path = f"{state_root.rstrip('/')}/horizon"
     checkpoint_root(spark)
 
+    def expire(batch_id: int) -> str | None:
+        """Drop what is remembered of order days that earlier batches have closed, and return
+        the first day still open. A batch closes none for itself, so it can be run again."""
+        first = [state.read_before(spark, horizon_path, HORIZON, b).agg(F.max("first_open")).first()[0] for b in (batch_id - 1, batch_id)]
+        closed = [n.split("=")[1] for n in filesystem.names(spark, state_path) if n.startswith("order_date=")]
+        storage.clear_partitions(spark, state_path, STATE, "order_date",
+                                 [d for d in closed if first[1] and (first[0] or "") <= d < first[1]])
+        return first[1]
+
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = countable_rows(batch)
         if max_lateness_days is not None:
             load_day = F.try_to_date(F.col("load_date"), "yyyy-MM-dd")
             rows = rows.where(load_day.isNotNull()
                               & (F.datediff(load_day, F.col("order_date")) <= max_lateness_days))
+            state.write_batch(rows.agg(F.date_sub(F.max(load_day), max_lateness_days).cast("string").alias("first_open")), horizon_path, batch_id)
+            if first_open := expire(batch_id):
+                rows = rows.where(F.col("order_date") >= first_open)
         mine = (rows.groupBy("order_date", "category", "order_id")
                 .agg(F.sum("quantity").cast("bigint").alias("quantity"), F.sum("order_amount").alias("amount"))
                 .withColumn("batch", F.lit(batch_id).cast("bigint"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stratum import schemas
 from stratum.functions.records import json_values
 from stratum.jobs import corrections as jobs
+from stratum.jobs import gold as gold_jobs
 from stratum.jobs import silver as silver_jobs
 from stratum.operators.conform import enforce_schema, flatten_nested
 from stratum.plans import corrections, gold, silver
@@ -131,3 +132,9 @@ def test_flatten_nested(spark):
     assert flatten_nested(df).columns == ["id", "item_name", "item_parts"]
     with pytest.raises(ValueError, match="item_name"):
         flatten_nested(df.withColumn("item_name", F.lit(1)))
+
+
+def test_sql_text_runs_as_it_is(spark):
+    text = "SELECT count(*) AS n FROM category_sales WHERE category RLIKE '^[A-Z]{1}' AND '{database}' = '{database}'"
+    assert gold_jobs.gold_sql_adhoc(spark, data_dir("sf0.001"), text, "gold_text_test").first().n > 0
+    assert spark.catalog.currentDatabase() == "default"

@@ -9,6 +9,7 @@ import pytest
 from stratum import schemas
 from stratum.plans import bronze
 from stratum.sources import landing, storage
+from stratum.sources.commits import Change
 
 CLOCK = dt.datetime(2026, 4, 8, 10, tzinfo=dt.timezone.utc)
 
@@ -41,27 +42,30 @@ def test_only_new_files_are_read(spark, workdir, load, monkeypatch):
     monkeypatch.setattr(storage, "read_layer", lambda s, path, *a, **k: tables.append(path) or read_layer(s, path, *a, **k))
     assert load() == ["1", "2", "3", "4"]
     assert [os.path.basename(os.path.dirname(p)) for p in read] == ["load_date=2026-01-02"]
-    assert len(tables) == 1  # the test's own look at the result
+    assert tables.count(f"{workdir}/orders") == 1  # the test's own look at the result
     assert load() == ["1", "2", "3", "4"]
 
 
-def test_load_stopped_before_its_entry(spark, workdir, load, monkeypatch):
-    land(workdir, "load_date=2026-01-01/a.json", "1")
-    load()
-    land(workdir, "load_date=2026-01-02/b.json", "2")
-    append = storage.append_partitioned
+def test_a_load_that_stops_midway_is_completed_by_the_next(spark, workdir, load, monkeypatch):
+    land(workdir, "load_date=2026-01-01/a.json", *"0123456789")
+    lines = landing.read_lines(spark, f"{workdir}/raw")
+    some = bronze.bronze_orders_from_lines(lines, "stopped", CLOCK).where("order_id < '4'")
+    Change(spark).append(some, f"{workdir}/orders", "load_date")  # what a load leaves that dies after 4 of 10 rows
+    assert storage.read_layer(spark, f"{workdir}/orders", schemas.BRONZE_ORDERS).isEmpty()
+    with monkeypatch.context() as stop, pytest.raises(InterruptedError):
+        stop.setattr(Change, "commit", lambda self: (_ for _ in ()).throw(InterruptedError))
+        load()
+    assert load() == list("0123456789")
+    assert load() == list("0123456789")
 
-    def append_and_stop(*args, **options):
-        append(*args, **options)
-        raise InterruptedError
 
-    with monkeypatch.context() as stop:
-        stop.setattr(storage, "append_partitioned", append_and_stop)
-        with pytest.raises(InterruptedError):
-            load()
-    land(workdir, "load_date=2026-01-03/c.json", "3")
-    assert load() == ["1", "2", "3"]
-    assert load() == ["1", "2", "3"]
+def test_a_file_is_loaded_once_whatever_its_rows_are_stamped_with(spark, workdir):
+    land(workdir, "load_date=2026-01-01/a.json", "1")
+    land(workdir, "load_date=2026-01-02/a.json", "2")
+    for day in range(3):
+        bronze.ingest(spark, f"{workdir}/raw", f"{workdir}/orders", "orders", "run", CLOCK + dt.timedelta(days=day), bronze.CURRENT_DATE)
+        rows = storage.read_layer(spark, f"{workdir}/orders", schemas.BRONZE_ORDERS).collect()
+        assert sorted((r.order_id, r.load_date) for r in rows) == [("1", "2026-04-08"), ("2", "2026-04-08")]
 
 
 def test_table_filled_without_a_log(spark, workdir, load):
