@@ -34,7 +34,7 @@ def document_log_probabilities(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of every document, learned from six sevenths of them."""
     docs = read_table(spark, root, "documents")
     held_out = crc_remainder("doc_id", 7) == 2
-    scores = score_texts(docs, docs.where(~held_out))
+    scores = score_texts(docs, ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

@@ -17,7 +17,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -32,6 +32,7 @@ HEAD = 1 << 18  # most frequent words, whose counts every task holds
 SAMPLE_TEXTS = 4000  # for the first training
 NOISE, BATCH = 8, 2048
 SHUFFLED = 1 << 19  # tokens that a task holds and trains on in random order
+PLACES = np.arange(CONTEXT) * CLASSES  # where each position's vectors begin among those of all positions
 END = np.uint64(xxh64_intdigest(b" "))  # no word has a space
 
 Parameters = list[np.ndarray]  # context vectors by position, class vectors, class biases
@@ -109,21 +110,26 @@ def _train(parts: Parameters, speeds: Parameters, contexts: np.ndarray, targets:
     log_noise = np.log(NOISE * noise).astype(np.float32)
     for at in range(0, len(order), BATCH):
         chosen = order[at: at + BATCH]
-        before, true = contexts[chosen], targets[chosen]
+        before, true = contexts[chosen] + PLACES, targets[chosen]
         rows = np.arange(len(true))[:, None]
         drawn = np.repeat(np.arange(CLASSES), rng.multinomial(len(true) * NOISE, noise))
         asked = np.c_[true, rng.permutation(drawn).reshape(-1, NOISE)]
-        meaning = sum(parts[0][i][before[:, i]] for i in range(CONTEXT))
-        scores = (meaning @ parts[1].T + parts[2])[rows, asked] - log_noise[asked]
+        meaning = parts[0].reshape(-1, WIDTH).take(before, axis=0).sum(axis=1)
+        held = parts[1].take(asked, axis=0)
+        scores = (held @ meaning[:, :, None])[:, :, 0] + (parts[2] - log_noise).take(asked)
         error = 1 / (1 + np.exp(-np.clip(scores, -30, 30)))
         error[:, 0] -= 1
         spread = np.zeros(len(true) * CLASSES, np.float32)
         np.add.at(spread, (rows * CLASSES + asked).ravel(), error.ravel())
-        spread = spread.reshape(-1, CLASSES)
-        back = (spread @ parts[1]).ravel()
-        places = before.astype(np.int64)[:, :, None] * WIDTH + np.arange(WIDTH)
-        slopes = [np.stack([np.bincount(places[:, i].ravel(), back, CLASSES * WIDTH).reshape(CLASSES, WIDTH) for i in range(CONTEXT)]),
-                  spread.T @ meaning, spread.sum(axis=0)]
+        back = (error[:, None, :] @ held)[:, 0]
+        sums = np.zeros((CONTEXT * CLASSES, WIDTH), np.float32)
+        for words in before.T.astype(np.uint16):  # add up the slopes of each class, one position after another
+            by_class = words.argsort(kind="stable")
+            words = words[by_class]
+            first = np.flatnonzero(np.diff(words.astype(np.int64), prepend=-1))
+            sums[words[first]] = np.add.reduceat(back[by_class], first, axis=0)
+        slopes = [sums.reshape(CONTEXT, CLASSES, WIDTH), spread.reshape(-1, CLASSES).T @ meaning,
+                  np.bincount(asked.ravel(), error.ravel(), CLASSES)]
         for part, speed, slope in zip(parts, speeds, slopes, strict=True):
             speed += (slope / len(true)) ** 2
             part -= rate * slope / len(true) / np.sqrt(speed)
@@ -134,33 +140,33 @@ def _copies(parts: Parameters) -> tuple[Parameters, Parameters]:
     return [p.astype(np.float32) for p in parts], [np.full(p.shape, 1e-6, np.float32) for p in parts]
 
 
-def _log_shares(parameters: Parameters, classes: np.ndarray) -> float:
-    """Sum of the normalised log10 probabilities of a text's classes in their contexts."""
+def _log_shares(parameters: Parameters, classes: np.ndarray, room: np.ndarray) -> float:
+    """Sum of the normalised log10 probabilities of a text's classes in their contexts.
+    ``room`` is overwritten; it has a row for each token that is scored at a time."""
     total = 0.0
-    contexts = _contexts(classes)
-    for at in range(0, len(classes), BATCH):
-        before, true = contexts[at: at + BATCH], classes[at: at + BATCH]
-        scores = sum(parameters[0][i][before[:, i]] for i in range(CONTEXT)) @ parameters[1].T + parameters[2]
+    contexts = _contexts(classes) + PLACES
+    for at in range(0, len(classes), len(room)):
+        true = classes[at: at + len(room)]
+        meaning = parameters[0].reshape(-1, WIDTH).take(contexts[at: at + len(room)], axis=0).sum(axis=1)
+        scores = np.matmul(meaning, parameters[1].T, out=room[:len(true)])
+        scores += parameters[2]
         own = scores[np.arange(len(true)), true].astype(np.float64)
-        total += float((own - np.log(np.exp(scores, out=scores).sum(axis=1, dtype=np.float64))).sum())
+        sums = np.exp(scores, out=scores) @ np.ones(CLASSES, np.float32)
+        total += float((own - np.log(sums.astype(np.float64))).sum())
     return total / np.log(10)
 
 
-def _fit(docs: DataFrame, vocabulary) -> Parameters:
+def _fit(texts: DataFrame, vocabulary) -> Parameters:
+    """Learn from all tokens of ``texts``, which have ``doc_id`` and ``classes``."""
     noise = (vocabulary.value.tokens + 1) / (vocabulary.value.tokens + 1).sum()
     rng = np.random.default_rng(3)
     start = [rng.normal(0, 0.1, (CONTEXT, CLASSES, WIDTH)), rng.normal(0, 0.1, (CLASSES, WIDTH)), np.log(noise)]
-
-    @F.pandas_udf("binary")
-    def classes(texts: pd.Series) -> pd.Series:
-        return pd.Series([vocabulary.value.look_up(*_tokens(t))[0].astype(np.int16).tobytes() for t in texts])
-
-    sample = sample_rows(docs, "doc_id", SAMPLE_TEXTS).select(classes(text_bytes()).alias("c")).toArrow().column(0)
-    texts = [np.frombuffer(t.as_py(), np.int16).astype(np.int64) for t in sample]
-    if not texts:
-        return [p.astype(np.float32) for p in start]
+    sample = sample_rows(texts, "doc_id", SAMPLE_TEXTS).select("classes").toArrow().column(0)
     first, speeds = _copies(start)
-    _train(first, speeds, np.concatenate([_contexts(t) for t in texts]), np.concatenate(texts), noise, 0.1)
+    if not len(sample):
+        return first
+    held = [np.frombuffer(t.as_py(), np.int16) for t in sample]
+    _train(first, speeds, np.concatenate([_contexts(t) for t in held]), np.concatenate(held), noise, 0.1)
 
     def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Train on all tokens of this task's texts; give every number with the tokens behind it."""
@@ -168,7 +174,7 @@ def _fit(docs: DataFrame, vocabulary) -> Parameters:
         held, waiting, n = [], 0, 0
         for text in chain((t for batch in batches for t in batch.column(0)), [None]):  # None: the end
             if text is not None:
-                held.append(vocabulary.value.look_up(*_tokens(text.as_py()))[0].astype(np.int16))
+                held.append(np.frombuffer(text.as_py(), np.int16))
                 waiting += len(held[-1])
             if waiting >= SHUFFLED or (text is None and waiting):
                 _train(parts, speeds, np.concatenate([_contexts(t) for t in held]), np.concatenate(held), noise, 0.02)
@@ -178,7 +184,7 @@ def _fit(docs: DataFrame, vocabulary) -> Parameters:
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * n), pa.array(np.full(len(flat), n))],
                                              ["place", "weighted", "n"])
 
-    sums = docs.select(text_bytes()).mapInArrow(refine, "place long, weighted double, n long").groupBy("place").agg(
+    sums = texts.select("classes").mapInArrow(refine, "place long, weighted double, n long").groupBy("place").agg(
         (F.sum("weighted") / F.sum("n")).alias("mean")).toArrow()  # one row per number of the model
     if not sums.num_rows:
         return first
@@ -187,43 +193,51 @@ def _fit(docs: DataFrame, vocabulary) -> Parameters:
     return [part.reshape(p.shape) for part, p in zip(np.split(flat, np.cumsum([p.size for p in first])[:-1]), first, strict=True)]
 
 
-def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """Score each text of ``docs`` by a model learned from ``training`` (both ``doc_id``, ``text``).
+def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
+    """Score each text of ``docs`` (``doc_id``, ``text``) by a model learned from those rows
+    for which ``learn`` is true.
 
     Words count without regard to the case of A-Z; each text ends in one more token, so a
     NULL or empty text has one. Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens that
     training texts have), ``train_tokens``, ``base_score`` (log10 probability by single-word
     counts with one added) and ``score`` (log10 probability by the model). One row per row.
     """
-    counts = stored(_count(training), "word-counts")
+    counts = stored(_count(docs.where(learn)), "word-counts")
     context = docs.sparkSession.sparkContext
     vocabulary = context.broadcast(Vocabulary(counts))
-    parameters = context.broadcast(_fit(training, vocabulary))
     known = vocabulary.value
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = vocabulary.value
-        room = np.log10(held.tokens + held.distinct + 1)  # one more word of each class, for unseen ones
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The classes of each text's tokens, what their counts add up to, and the words outside the head."""
         for batch in batches:
             rows = []
-            for text in batch.column(1):
+            for text in batch.column(2):
                 words, spelled = _tokens(text.as_py())
-                classes, n = held.look_up(words, spelled)
-                rows.append((len(words), int((n > 0).sum()), float(np.log10(n + 1).sum()),
-                             _log_shares(parameters.value, classes) - float(room[classes].sum()), words[n == 0]))
+                classes, n = vocabulary.value.look_up(words, spelled)
+                rows.append((len(words), int((n > 0).sum()), float(np.log10(n + 1).sum()), classes.astype(np.int16).tobytes(), words[n == 0]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array([r[i] for r in rows], t) for i, t in enumerate(
-                    (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()))))],
-                ["doc_id", "n_tokens", "n_head", "counts", "shares", "rare"])
+                [batch.column(0), batch.column(1), *(pa.array([r[i] for r in rows], t) for i, t in enumerate(
+                    (pa.int64(), pa.int64(), pa.float64(), pa.binary(), pa.list_(pa.int64()))))],
+                ["doc_id", "learn", "n_tokens", "n_head", "counts", "classes", "rare"])
+
+    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(learn, F.lit(False)).alias("learn"), text_bytes()).mapInArrow(
+        classify, "doc_id long, learn boolean, n_tokens long, n_head long, counts double, classes binary, rare array<long>")
+    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "token-classes")
+    parameters = context.broadcast(_fit(rows.where("learn"), vocabulary))
+
+    @F.pandas_udf("double")
+    def shares(texts: pd.Series) -> pd.Series:
+        classes_room = np.log10(vocabulary.value.tokens + vocabulary.value.distinct + 1)  # one more word of each class, for unseen ones
+        room = np.empty((BATCH // 2, CLASSES), np.float32)
+        found = (np.frombuffer(t, np.int16) for t in texts)
+        return pd.Series([_log_shares(parameters.value, c, room) - float(classes_room[c].sum()) for c in found], dtype=float)
 
-    rows = docs.select(F.col("doc_id").cast("long"), text_bytes()).mapInArrow(
-        score, "doc_id long, n_tokens long, n_head long, counts double, shares double, rare array<long>")
-    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "text-scores")
     rare = rows.select("row", F.explode("rare").alias("word")).join(counts, "word")
     rare = rare.groupBy(F.col("row").alias("of")).agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_counts"))
     sums = F.col("counts") + F.coalesce("rare_counts", F.lit(0.0))
     base = float(np.log10(max(known.total + known.size + 1, 1)))
-    return rows.drop("rare").join(rare, F.col("row") == F.col("of"), "left").select(
+    scored = rows.select("doc_id", "row", "n_tokens", "n_head", "counts", shares("classes").alias("shares"))
+    return scored.join(rare, F.col("row") == F.col("of"), "left").select(
         "doc_id", "n_tokens", (F.col("n_head") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(known.total).cast("long").alias("train_tokens"), (sums - F.col("n_tokens") * base).alias("base_score"),
         (sums + F.col("shares")).alias("score"))

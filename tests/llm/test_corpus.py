@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from corpus_pipeline import keep_one_of_near_copies
@@ -223,7 +225,7 @@ def test_language_model_beats_word_counts(spark):
     rng = random.Random(8)
     docs = [(i, " ".join(prose(rng, 80, ("aeio", "xyzw")[i % 2]))) for i in range(300)] + [(900, None), (901, "")]
     df = frame(spark, docs)
-    got = {r.doc_id: r for r in score_texts(df, df.where("doc_id % 5 <> 0")).collect()}
+    got = {r.doc_id: r for r in score_texts(df, F.expr("doc_id % 5 <> 0")).collect()}
     held = [r for i, r in got.items() if i % 5 == 0 and i < 900]
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
     assert got[900].n_tokens == got[901].n_tokens == 1 and got[900].score == pytest.approx(got[901].score)
@@ -236,10 +238,22 @@ def test_every_task_learns_where_texts_end(spark, monkeypatch, words):
     monkeypatch.setattr(langmodel, "SAMPLE_TEXTS", 1)  # leaves the learning to the tasks
     rng = random.Random(12)
     docs = frame(spark, [(i, " ".join([*rng.choices("abcdefgh", k=words - 1), "last"])) for i in range(100_000 // words)]).coalesce(1)
-    ends = spark.createDataFrame([(0, "a b last"), (1, "a b last c")], "doc_id long, text string")
-    got = {r.doc_id: r for r in score_texts(ends, docs).collect()}
+    ends = frame(spark, [(-1, "a b last"), (-2, "a b last c")])
+    got = {r.doc_id: r for r in score_texts(ends.union(docs), F.col("doc_id") >= 0).where("doc_id < 0").collect()}
     # beyond what word counts give: "last" is always followed by the end, and never by "c"
-    assert got[0].score - got[0].base_score > got[1].score - got[1].base_score + 1
+    assert got[-1].score - got[-1].base_score > got[-2].score - got[-2].base_score + 1
+
+
+def test_counts_and_base_score_equal_a_plain_count(spark):
+    rng = random.Random(4)
+    docs = [(i, " ".join(rng.choices("aAbcdefghé", weights=range(1, 11), k=rng.randint(0, 30)) + [f"only{i}"])) for i in range(60)]
+    tokens = {i: [*(t.replace("A", "a").split()), None] for i, t in docs}
+    counts = Counter(w for i, words in tokens.items() if i % 4 for w in words)
+    total = sum(counts.values())
+    for r in score_texts(frame(spark, docs), F.expr("doc_id % 4 <> 0")).collect():
+        words = tokens[r.doc_id]
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(w in counts for w in words), total)
+        assert r.base_score == pytest.approx(sum(np.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words))
 
 
 def test_toxic_words_are_learned(spark):
@@ -279,7 +293,7 @@ def test_languages_are_told_apart(spark):
 
 
 @pytest.mark.parametrize("operator", [
-    repeated_passages, remove_repeated_passages, simhash_near_duplicates, mix_sources, lambda d: score_texts(d, d),
+    repeated_passages, remove_repeated_passages, simhash_near_duplicates, mix_sources, lambda d: score_texts(d, F.lit(True)),
     lambda d: d.select(identify_language(d, fit_languages(d)))])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(frame(spark, [(1, "x")]).where("doc_id < 0")).count() == 0
