@@ -91,14 +91,16 @@ def _find(items: list[tuple[int, str]], error_share: float):
     return scan
 
 
-def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, error_share: float = 0.05) -> DataFrame:
+def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, error_share: float = 0.05, min_chars: int = 20) -> DataFrame:
     """One row for each document and benchmark item found in it.
 
     Columns: ``doc_id``, ``item_id``, ``distance`` (edits in the best place) and
     ``start_char`` and ``end_char``, about where it stands in the text with white space
     collapsed. An item is found if at most ``error_share`` of its characters are edited;
     case and white space don't count. ``docs`` has ``doc_id`` and ``text``, ``benchmark``
-    has ``item_id`` and ``text``; blank items are never found, and blank texts hold none.
+    has ``item_id`` and ``text``. Items of fewer than ``min_chars`` characters are never found,
+    as they would turn up in clean texts by chance; neither are NULL and blank ones. An empty
+    benchmark finds nothing, and blank texts hold nothing.
     Benchmarks of any size are taken in blocks of about ``MAX_BLOCK_CHARS``.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("bytes"))
@@ -108,6 +110,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, error_share: flo
     found = []
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).distinct().collect()
-        cleaned = [(item_id, text) for item_id, raw in rows if (text := normalise(raw))]
-        found.append(stored(texts.mapInArrow(_find(cleaned, error_share), HIT), "benchmark-hits"))
-    return reduce(DataFrame.unionAll, found)
+        cleaned = [(item_id, text) for item_id, raw in rows if len(text := normalise(raw)) >= max(min_chars, 1)]
+        if cleaned:
+            found.append(stored(texts.mapInArrow(_find(cleaned, error_share), HIT), "benchmark-hits"))
+    return reduce(DataFrame.unionAll, found) if found else docs.sparkSession.createDataFrame([], HIT)

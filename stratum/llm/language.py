@@ -105,7 +105,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text",
     """A struct of ``lang`` and ``score``, the cosine with the nearest centroid.
 
     ``lang`` is ``und`` and the score 0 for a NULL text or one without any letter, and
-    ``lang`` is ``und`` where the score is below ``min_similarity``.
+    ``lang`` is ``und`` where the score is below ``min_similarity``. A model that knows no
+    language gives NULL and 0 to all other texts.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -53,7 +53,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repea
     """
     key = F.xxhash64(F.col("doc_id"), F.col("text"), F.lit(seed))
     luck = (F.shiftrightunsigned(key, 12) + 0.5) / float(1 << 52)
-    marked = docs.withColumns({"_size": word_count(), "_luck": luck, "_appeal": F.lit(1.0) if appeal is None else appeal})
+    # the documents' own columns wait inside one, so that their names meet no others
+    marked = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_doc"), "source", word_count().alias("_size"),
+                         luck.alias("_luck"), (F.lit(1.0) if appeal is None else appeal).alias("_appeal"))
     rows = stored(marked.select("source", "_size", "_luck", "_appeal"), "mix-sizes")
     sources = rows.groupBy("source").agg(F.sum("_size").alias("source_size"), F.sum(F.col("_size") * F.col("_appeal")).alias("_pull"))
     targets = source_targets(sources.select("source", "source_size"), weights, max_repeats).withColumnRenamed("source", "_source")
@@ -88,7 +90,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repea
     copies = F.col("_certain") + F.when(taken, 1).otherwise(0)
     return ranked(marked, stored(limits, "mix-limits")).withColumn(output, F.struct(
         F.col("_size").alias("size"), F.col("source_size").alias("source_size"), F.col("target").alias("target"),
-        copies.cast("int").alias("copies"))).select(*(F.col(f"`{c}`") for c in docs.columns if c != output), output)
+        copies.cast("int").alias("copies"))).select(*(F.col(f"_doc.`{c}`") for c in docs.columns if c != output), output)
 
 
 def _cut_ranks(order: DataFrame, left: DataFrame, share: float) -> DataFrame:

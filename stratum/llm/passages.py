@@ -147,7 +147,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, output: str = "k
             rows.append((b" ".join(words).decode(errors="replace"), total, total - len(words)))
         return pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
 
-    joined = docs.join(found.hint("shuffle_hash"), (docs.doc_id == found._doc) & (F.xxhash64(docs.text) == found._text),
-                       "left")
-    return joined.withColumn(output, cut(text_bytes(docs.text), "_starts", "_lengths")).drop(
-        "_doc", "_text", "_starts", "_lengths")
+    # the documents' own columns wait inside one, so that their names meet no others
+    packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"))
+    joined = packed.join(found.hint("shuffle_hash"), (F.col("_row.doc_id") == found._doc) & (F.xxhash64("_row.text") == found._text), "left")
+    kept = cut(text_bytes(F.col("_row.text")), "_starts", "_lengths")
+    return joined.select(*(F.col(f"_row.`{c}`") for c in docs.columns if c != output), kept.alias(output))
