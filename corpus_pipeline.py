@@ -35,8 +35,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     groups = near_duplicate_classes(prints.select(F.col("row").alias("doc_id"), "fingerprint"), max_bits=3)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row")).alias("first")
     firsts = prints.groupBy("fingerprint").agg(first).join(groups, "fingerprint").select("component_id", "first.*")
-    kept = firsts.groupBy("component_id").agg(first).select(F.col("first.row").alias("_row"))
-    return docs.withColumn("_row", key).join(kept, "_row").dropDuplicates(["_row"]).select(docs.columns)
+    kept = firsts.groupBy("component_id").agg(first).select("first.row")
+    packed = docs.select(key.alias("row"), F.struct("*").alias("doc"))
+    return packed.join(kept, "row").dropDuplicates(["row"]).select("doc.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +53,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop documents that hold a benchmark item, exactly or with few edits."""
     key = F.xxhash64("doc_id", "text")
     hits = find_benchmark_items(docs.select(key.alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    leaks = hits.select(F.col("doc_id").alias("_leak")).distinct()
-    return docs.join(broadcast_if_small(leaks), key == F.col("_leak"), "left_anti")
+    leaks = hits.select(F.col("doc_id").alias("row")).distinct()
+    return docs.select(key.alias("row"), F.struct("*").alias("doc")).join(broadcast_if_small(leaks), "row", "left_anti").select("doc.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
