@@ -19,7 +19,6 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from stratum.llm.ngrams import sample_rows
 from stratum.llm.tables import stored
@@ -33,17 +32,26 @@ SAMPLE_TEXTS = 4000  # for the first training
 NOISE, BATCH = 8, 2048
 SHUFFLED = 1 << 19  # tokens that a task holds and trains on in random order
 PLACES = np.arange(CONTEXT) * CLASSES  # where each position's vectors begin among those of all positions
-END = np.uint64(xxh64_intdigest(b" "))  # no word has a space
+END = b" "  # no word has a space
 
 Parameters = list[np.ndarray]  # context vectors by position, class vectors, class biases
 
 
-def _tokens(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and spelling class of each word and of the end."""
-    words = text.lower().split()
-    starts = np.frombuffer(b"".join([w[:2].ljust(2) for w in words]), np.uint16).astype(np.uint32)
-    spelled = (starts * np.uint32(2654435761) >> np.uint32(25)).astype(np.int64) % SPELLED
-    return np.r_[hash_words(words), END].view(np.int64), np.r_[spelled, 0]
+class Tokens(dict):
+    """Numbers the different tokens of some texts, so that each is hashed and looked up once."""
+
+    def __missing__(self, token: bytes) -> int:
+        number = self[token] = len(self)
+        return number
+
+    def read(self, text: bytes) -> np.ndarray:
+        """The numbers of a text's words and of its end."""
+        return np.fromiter(map(self.__getitem__, [*text.lower().split(), END]), np.int64)
+
+    def hashes(self) -> tuple[np.ndarray, np.ndarray]:
+        """Hash and spelling class of each token."""
+        starts = np.frombuffer(b"".join([w[:2].ljust(2) for w in self]), np.uint16).astype(np.uint32)
+        return hash_words(list(self)).view(np.int64), (starts * np.uint32(2654435761) >> np.uint32(25)).astype(np.int64) % SPELLED
 
 
 def _count(docs: DataFrame) -> DataFrame:
@@ -51,11 +59,11 @@ def _count(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_tokens(t.as_py()) for t in batch.column(0)]
-            if found:
-                words, at, n = np.unique(np.concatenate([w for w, _ in found]), return_index=True, return_counts=True)
+            if batch.num_rows:
+                tokens = Tokens()
+                read = [tokens.read(t.as_py()) for t in batch.column(0)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(words), pa.array(np.concatenate([s for _, s in found])[at]), pa.array(n)], ["word", "spelled", "n"])
+                    [*map(pa.array, tokens.hashes()), pa.array(np.bincount(np.concatenate(read)))], ["word", "spelled", "n"])
 
     return docs.select(text_bytes()).mapInArrow(count, "word long, spelled long, n long").groupBy("word", "spelled").agg(F.sum("n").alias("n"))
 
@@ -210,11 +218,12 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The classes of each text's tokens, what their counts add up to, and the words outside the head."""
         for batch in batches:
-            rows = []
-            for text in batch.column(2):
-                words, spelled = _tokens(text.as_py())
-                classes, n = vocabulary.value.look_up(words, spelled)
-                rows.append((len(words), int((n > 0).sum()), float(np.log10(n + 1).sum()), classes.astype(np.int16).tobytes(), words[n == 0]))
+            tokens = Tokens()
+            texts = [tokens.read(text.as_py()) for text in batch.column(2)]
+            words, spelled = tokens.hashes()
+            classes, n = vocabulary.value.look_up(words, spelled)
+            classes, known, logs = classes.astype(np.int16), n > 0, np.log10(n + 1)
+            rows = [(len(t), int(known[t].sum()), float(logs[t].sum()), classes[t].tobytes(), words[t[~known[t]]]) for t in texts]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), *(pa.array([r[i] for r in rows], t) for i, t in enumerate(
                     (pa.int64(), pa.int64(), pa.float64(), pa.binary(), pa.list_(pa.int64()))))],
