@@ -52,23 +52,22 @@ def start_category_sales(spark: SparkSession, curated_src: str, gold_path: str,
     horizon_path = f"{state_root.rstrip('/')}/horizon"
     checkpoint_root(spark)
 
-    def expire(batch_id: int) -> str | None:
-        """Drop what is remembered of order days that earlier batches have closed, and return
-        the first day still open. A batch closes none for itself, so it can be run again."""
+    def closed_days(batch_id: int) -> tuple[str | None, list[str]]:
+        """The first order day still open, and the days that the batch before last has closed.
+        A batch closes no day for itself, so it can be run again."""
         first = [state.read_before(spark, horizon_path, HORIZON, b).agg(F.max("first_open")).first()[0] for b in (batch_id - 1, batch_id)]
-        closed = [n.split("=")[1] for n in filesystem.names(spark, state_path) if n.startswith("order_date=")]
-        storage.clear_partitions(spark, state_path, STATE, "order_date",
-                                 [d for d in closed if first[1] and (first[0] or "") <= d < first[1]])
-        return first[1]
+        held = sorted(n.split("=")[1] for n in filesystem.names(spark, state_path) if n.startswith("order_date="))
+        return first[1], [d for d in held if first[1] and (first[0] or "") <= d < first[1]]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = countable_rows(batch)
+        rows, closed = countable_rows(batch), []
         if max_lateness_days is not None:
             load_day = F.try_to_date(F.col("load_date"), "yyyy-MM-dd")
             rows = rows.where(load_day.isNotNull()
                               & (F.datediff(load_day, F.col("order_date")) <= max_lateness_days))
             state.write_batch(rows.agg(F.date_sub(F.max(load_day), max_lateness_days).cast("string").alias("first_open")), horizon_path, batch_id)
-            if first_open := expire(batch_id):
+            first_open, closed = closed_days(batch_id)
+            if first_open:
                 rows = rows.where(F.col("order_date") >= first_open)
         mine = (rows.groupBy("order_date", "category", "order_id")
                 .agg(F.sum("quantity").cast("bigint").alias("quantity"), F.sum("order_amount").alias("amount"))
@@ -81,7 +80,10 @@ def start_category_sales(spark: SparkSession, curated_src: str, gold_path: str,
         # The merged state replaces partitions it was read from, so its lineage
         # is cut with a reliable checkpoint in the shared checkpoint folder first.
         merged = previous.unionByName(mine).checkpoint(eager=True)
-        storage.overwrite_partitioned(merged, state_path, "order_date", dynamic=True)
+        # One row without an order takes the place of all that was remembered of a closed day.
+        emptied = spark.createDataFrame([(d,) for d in closed], "order_date string").select(
+            *(F.col(f.name).cast(f.dataType) if f.name == "order_date" else F.lit(None).cast(f.dataType).alias(f.name) for f in STATE))
+        storage.overwrite_partitioned(merged.unionByName(emptied), state_path, "order_date", dynamic=True)
         storage.overwrite_partitioned(_gold(merged), gold_path, "order_date", dynamic=True)
         mine.unpersist()
 

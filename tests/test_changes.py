@@ -78,7 +78,7 @@ def test_closed_order_days_leave_the_stream_state(spark, workdir):
         start_category_sales(spark, f"{workdir}/in", f"{workdir}/gold", f"{workdir}/state", f"{workdir}/check",
                              max_lateness_days=3).awaitTermination()
         kept = storage.read_layer(spark, f"{workdir}/state/open_groups", STATE)
-        return sorted({r.order_date.day for r in kept.collect()})
+        return sorted({r.order_date.day for r in kept.where("order_id is not null").collect()})
 
     assert land(5, [(1, 9), (2, 1), (5, 1)]) == [2, 5]
     assert land(8, [(4, 9), (5, 2), (8, 1)]) == [2, 5, 8]
