@@ -45,6 +45,7 @@ CASES = [
     (gold_jobs.late_arrival_profile, gold_jobs.LATE_ARRIVAL_PROFILE_SQL),
     (customer_jobs.customer_retention, customer_jobs.CUSTOMER_RETENTION_SQL),
     (customer_jobs.products_bought_together, customer_jobs.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (customer_jobs.customer_value_scores, customer_jobs.CUSTOMER_VALUE_SCORES_SQL),
     (landing_jobs.load_date_from_path_report, landing_jobs.LOAD_DATE_FROM_PATH_SQL),
     (landing_jobs.enforce_schema_orders, landing_jobs.ENFORCE_SCHEMA_ORDERS_SQL),
     (landing_jobs.json_corrupt_lines, landing_jobs.JSON_CORRUPT_LINES_SQL),
