@@ -1,7 +1,7 @@
 """Write web pages as compressed WARC archives, and read them back.
 
-Records are put in order of their id and cut into shards at fixed places, so equal
-input gives equal files. Each task writes to temporary names; only what the manifest
+Records are put in order of their id and payload and cut into shards of about equal size,
+at places that depend on the records alone, so equal input gives equal files. Each task writes to temporary names; only what the manifest
 of finished tasks lists is then given its final name.
 """
 
@@ -10,18 +10,20 @@ from __future__ import annotations
 import gzip
 import hashlib
 import uuid
+from bisect import bisect_right
 from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm.tables import broadcast_if_small, stored
 from stratum.llm.words import text_bytes
 
-SLICES = 4096  # of the range of ids, from which shards are put together
+MAX_SHARDS = 4096
+SAMPLE = 64  # records a shard by which the places of the cuts are chosen
 FILES = "shard long, part long, path string, name string, records long, bytes long, sha256 string"
 RECORD = ("page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, "
           "payload binary")
@@ -43,6 +45,31 @@ def _member(page_id: int | None, url: str | None, payload: bytes, digest: str, s
     return gzip.compress("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n", compresslevel=3, mtime=0)
 
 
+def _key(page_id: int | None, digest: str) -> tuple[bool, int, str]:
+    return page_id is not None, page_id or 0, digest
+
+
+def _cuts(sizes: DataFrame, shard_bytes: int) -> list[tuple[bool, int, str]]:
+    """Where each shard after the first begins, from ``page_id``, ``digest`` and ``size``.
+
+    Which records are looked at is decided by their hash, so every run chooses the same."""
+    total, count = sizes.agg(F.sum("size"), F.count("*")).first()
+    shards = min(MAX_SHARDS, -(-(total or 0) // shard_bytes))
+    if shards < 2:
+        return []
+    share = min(1.0, SAMPLE * shards / count)
+    looked_at = sizes.where(F.pmod(F.xxhash64("page_id", "digest"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    rows = looked_at.groupBy("page_id", "digest").agg(F.sum("size").alias("size")).collect()  # about SAMPLE * MAX_SHARDS at most
+    held = sum(r.size for r in rows)
+    cuts, before, shard = [], 0, 0
+    for row in sorted(rows, key=lambda r: _key(r.page_id, r.digest)):
+        if before * shards // max(held, 1) > shard:
+            shard = before * shards // held
+            cuts.append(_key(row.page_id, row.digest))
+        before += row.size
+    return cuts
+
+
 def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 100, file_bytes: int = 64 << 20,
                shard_bytes: int = 16 << 20, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """Write ``pages`` (``page_id``, ``url``, ``html``) to new files under ``folder``, and
@@ -58,16 +85,15 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 100, file
     narrow = stored(rows.select("page_id", "digest", "size"), "warc-digests")
     first = narrow.where(F.col("size") >= min_revisit_bytes).groupBy("digest").agg(
         F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first")
-    low, high = narrow.agg(F.min("page_id"), F.max("page_id")).first()
-    width = max(1, ((high or 0) - (low or 0)) // SLICES + 1)
-    piece = F.coalesce(F.floor((F.col("page_id") - (low or 0)) / width), F.lit(0))
-    sizes = narrow.groupBy(piece.alias("piece")).agg(F.sum("size").alias("size"))
-    shards = sizes.select("piece", F.floor(
-        (F.sum("size").over(Window.orderBy("piece")) - F.col("size")) / shard_bytes).alias("shard"))
+    cuts = pages.sparkSession.sparkContext.broadcast(_cuts(narrow, shard_bytes))
+
+    @F.udf("long", useArrow=True)
+    def shard_of(page_id: int | None, digest: str) -> int:
+        return bisect_right(cuts.value, _key(page_id, digest))
+
     refers = F.when(F.col("page_id").isNull() | (F.col("page_id") != F.col("first")), F.col("first"))
-    placed = (rows.join(broadcast_if_small(stored(first, "warc-copies")), "digest", "left").withColumn("piece", piece)
-              .join(F.broadcast(shards), "piece")  # SLICES rows at most
-              .select("shard", "page_id", "url", "digest", "size", refers.alias("refers_to"), "payload")
+    placed = (rows.join(broadcast_if_small(stored(first, "warc-copies")), "digest", "left")
+              .select(shard_of("page_id", "digest").alias("shard"), "page_id", "url", "digest", "size", refers.alias("refers_to"), "payload")
               .withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload")).otherwise(F.lit(b""))))
     store, base = fs.FileSystem.from_uri(folder)
     loose = f"{base}/unfinished-{uuid.uuid4().hex}"

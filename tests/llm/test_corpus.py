@@ -297,3 +297,14 @@ def test_languages_are_told_apart(spark):
     lambda d: d.select(identify_language(d, fit_languages(d)))])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(frame(spark, [(1, "x")]).where("doc_id < 0")).count() == 0
+
+
+def test_a_far_page_id_leaves_the_shards_even(spark, workdir):
+    html = {i: f"{i} " * 50 for i in [*range(600), 10**15]}
+    nameless = [(None, f"page {i} without an id " * 9) for i in range(300)]
+    pages = spark.createDataFrame([*html.items(), *nameless], "page_id long, html string").withColumn("url", F.lit(None).cast("string"))
+    files = [write_warc(pages.repartition(n), f"{workdir}/{n}", shard_bytes=5000).collect() for n in (2, 5)]
+    assert len(files[0]) > 15 and max(f.records for f in files[0]) < 100
+    assert {(f.name, f.sha256) for f in files[0]} == {(f.name, f.sha256) for f in files[1]}
+    back = read_warc(spark, f"{workdir}/2").select("page_id", F.col("payload").cast("string")).collect()
+    assert sorted(map(tuple, back), key=str) == sorted([*html.items(), *nameless], key=str)
