@@ -266,12 +266,12 @@ def register_gold_tables(spark: SparkSession, root: str, database: str = "gold")
     daily, cat = f"{work}/daily_product_sales", f"{work}/category_sales"
     gold.write_gold(curated_orders(spark, root), daily, cat)
     catalog.register_gold(spark, database, daily, cat)
-    return spark.sql(f"""
+    return catalog.run_sql(spark, """
         SELECT 'daily_product_sales' AS table_name, order_date, count(*) AS rows
         FROM daily_product_sales GROUP BY order_date
         UNION ALL
         SELECT 'category_sales' AS table_name, order_date, count(*) AS rows
-        FROM category_sales GROUP BY order_date""")
+        FROM category_sales GROUP BY order_date""", database)
 
 
 # Category comparison over the registered gold tables: revenue, units and

@@ -99,6 +99,15 @@ def test_gold_writes_update_registered_tables(spark, workdir):
     assert rows_of(spark.sql(days), "d") == [(3,)]
 
 
+def test_registered_tables_are_found_by_their_plain_names(spark, workdir):
+    made = orders(spark, [(str(d), f"2026-01-0{d} 10:00:00", 1, "2026-01-09") for d in (1, 2)])
+    silver.silver_frames(made, products(spark, []), "r")[1].write.parquet(f"{workdir}/curated_orders.parquet")
+    found = gold_jobs.register_gold_tables(spark, workdir, "gold_names_test")
+    days = [dt.date(2026, 1, 1), dt.date(2026, 1, 2)]
+    assert rows_of(found, "table_name", "order_date", "rows") == [(t, d, 1) for t in ("category_sales", "daily_product_sales") for d in days]
+    assert spark.catalog.currentDatabase() == "default"
+
+
 def test_files_against_schema(spark):
     lines = spark.createDataFrame([
         ("good", '{"order_id":"1","customer_id":null,"product_id":"p","order_date":"","quantity":"2","unit_price":1,"order_status":"x"}'),
