@@ -41,7 +41,7 @@ def apply_resends(spark: SparkSession, bronze_orders_path: str, bronze_products_
     latest = latest_valid_copies(silver.classify_orders(orders, hot=hot_ids))
     lookup = silver.product_lookup(silver.read_bronze_products(spark, bronze_products_path))
     change = Change(spark)
-    change.replace(silver.curate(latest, lookup, run_id, hot=hot_products), curated_path, "load_date")
+    change.replace(silver.curate(latest, lookup, run_id, hot=hot_products, by_load=True), curated_path, "load_date", rebalance=False)
     changes.record(change, curated_path)
     change.commit()
 

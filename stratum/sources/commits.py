@@ -85,7 +85,7 @@ class Change:
         if rebalance and partition_col:
             rows = rows.hint("rebalance", partition_col)
         counted = Observation()
-        writer = rows.observe(counted, F.count(F.lit(1)).alias("rows")).write
+        writer = rows.observe(counted, F.count(F.lit(1)).alias("rows")).write.option("compression", "zstd")
         (writer.partitionBy(partition_col) if partition_col else writer).parquet(f"{table}/{name}")
         parts = [name]
         if partition_col:
@@ -99,10 +99,11 @@ class Change:
         self.folders[table] = self.folders[table] + parts
         return n
 
-    def replace(self, rows: DataFrame, table: str, partition_col: str | None = None) -> int:
-        """Let a table consist of ``rows`` alone; returns how many there are."""
+    def replace(self, rows: DataFrame, table: str, partition_col: str | None = None, rebalance: bool = True) -> int:
+        """Let a table consist of ``rows`` alone; returns how many there are. Rows that are
+        already gathered by partition need no ``rebalance``."""
         table = table.rstrip("/")
-        self.folders[table], n = self._write(rows, table, partition_col, rebalance=True)
+        self.folders[table], n = self._write(rows, table, partition_col, rebalance)
         return n
 
     def replace_partitions(self, rows: DataFrame, table: str, partition_col: str, also: Iterable[str] = ()) -> int:

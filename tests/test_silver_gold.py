@@ -108,6 +108,11 @@ def test_silver_rerun_and_restart_are_idempotent(spark, workdir):
     assert storage.read_layer(spark, rej, schemas.REJECTED_ORDERS).count() == 14
 
 
+def test_ranking_moves_only_raw_columns(spark):
+    plan = silver.classify_orders(bronze_orders(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("AS order_timestamp") < plan.index("Window ")  # the plan lists the last step first
+
+
 def test_replay_by_load_date_equals_one_run(spark, workdir):
     late = bronze_orders(spark).where("order_id = 'O1'").withColumn("load_date", F.lit(None).cast("string"))
     orders = bronze_orders(spark).unionByName(late)
