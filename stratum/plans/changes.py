@@ -31,7 +31,10 @@ def feed_path(curated_path: str) -> str:
 def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """One row per order whose curated row differs: 'insert', 'update' or 'delete', with its
     values before and after. The run that wrote a row makes no difference."""
-    old, new = (df.select("order_id", F.struct(*_COMPARED).alias(side)) for df, side in ((before, "old"), (after, "new")))
+    # A hash stands for the columns that the feed doesn't show, so they needn't be moved. Hashes skip NULLs: these are marked.
+    rest = [c for c in _COMPARED if c not in _SHOWN]
+    unshown = F.xxhash64(*rest, *(F.col(c).isNull() for c in rest)).alias("unshown")
+    old, new = (df.select("order_id", F.struct(*_SHOWN, unshown).alias(side)) for df, side in ((before, "old"), (after, "new")))
     changed = old.join(new, "order_id", "full").where(~F.col("old").eqNullSafe(F.col("new")))
     kind = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
     return changed.select("order_id", kind.alias("change"), *(F.col(f"{s}.{c}").alias(f"{s}_{c}") for c in _SHOWN for s in ("old", "new")))

@@ -51,6 +51,14 @@ def test_gold_catches_up_after_a_stop(spark, lake, monkeypatch):
     assert update(spark, lake) == []
 
 
+def test_a_value_that_moves_between_columns_is_a_change(spark):
+    columns = schemas.names(schemas.CURATED_ORDERS)
+    row = spark.createDataFrame([(None,) * len(columns)], schemas.CURATED_ORDERS).withColumn("order_id", F.lit("A"))
+    one, other = row.withColumn("product_name", F.lit("x")), row.withColumn("brand", F.lit("x"))
+    assert rows_of(changes.row_changes(one, other), "order_id", "change") == [("A", "update")]
+    assert changes.row_changes(one, one).isEmpty()
+
+
 def test_a_run_is_taken_back_from_every_layer(spark, lake):
     for _ in range(2):
         corrections.retract_run(spark, lake, "bad", "r")
