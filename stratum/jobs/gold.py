@@ -274,6 +274,17 @@ def register_gold_tables(spark: SparkSession, root: str, database: str = "gold")
         FROM category_sales GROUP BY order_date""", database)
 
 
+# Expected-result SQL (DuckDB dialect) over curated_orders.
+REGISTER_GOLD_TABLES_SQL = """
+WITH counted AS (
+  SELECT DISTINCT order_date, product_id, product_name, category FROM curated_orders
+  WHERE order_id IS NOT NULL AND order_date IS NOT NULL AND quantity IS NOT NULL
+    AND unit_price IS NOT NULL AND order_amount IS NOT NULL)
+SELECT 'daily_product_sales' AS table_name, order_date, count(*) AS rows FROM counted GROUP BY order_date
+UNION ALL
+SELECT 'category_sales', order_date, count(*) FROM (SELECT DISTINCT order_date, category FROM counted) GROUP BY order_date
+"""
+
 # Category comparison over the registered gold tables: revenue, units and
 # active days per category, best first.
 CATEGORY_COMPARISON_SQL = """

@@ -42,6 +42,7 @@ CASES = [
     (gold_jobs.gold_top_products, gold_jobs.GOLD_TOP_PRODUCTS_SQL),
     (gold_jobs.category_day_over_day, gold_jobs.CATEGORY_DAY_OVER_DAY_SQL),
     (gold_jobs.gold_sales_trend, gold_jobs.GOLD_SALES_TREND_SQL),
+    (gold_jobs.register_gold_tables, gold_jobs.REGISTER_GOLD_TABLES_SQL),
     (gold_jobs.late_arrival_profile, gold_jobs.LATE_ARRIVAL_PROFILE_SQL),
     (customer_jobs.customer_retention, customer_jobs.CUSTOMER_RETENTION_SQL),
     (customer_jobs.products_bought_together, customer_jobs.PRODUCTS_BOUGHT_TOGETHER_SQL),
