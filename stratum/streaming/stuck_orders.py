@@ -1,107 +1,96 @@
 """Alerts on orders that stay pending, from the stream of bronze order records.
 
-What is remembered of an order is the day since which it waits, and a timer for the day of
-its alert. Both are gone once the wait has ended, so the state grows with the orders that
-wait now, not with those ever seen. Days are load dates: the newest one seen is the time.
+What is remembered of an order is the day since which it waits. It is gone once the wait has
+ended, so the state grows with the orders that wait now, not with those ever seen. Days are
+load dates: the newest one seen is the time. Each batch writes the waits it leaves in place
+of those that the batch before last left; the last batch's stay, in case one is repeated.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Row, SparkSession, functions as F
-from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from stratum import schemas
 from stratum.plans import silver
+from stratum.streaming import state
 
 ALERTS = "order_id string, pending_since date, alert_date date"
-STORE = "spark.sql.streaming.stateStore.providerClass"
-TIMER_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def _millis(day: dt.date) -> int:
-    return (day - dt.date(1970, 1, 1)).days * 86_400_000
-
-
-class PendingWaits(StatefulProcessor):
-    """The open wait of one order, with at most one timer."""
-
-    def __init__(self, days: int) -> None:
-        self.days = dt.timedelta(days=days)
-
-    def init(self, handle) -> None:
-        self.handle = handle
-        self.since = handle.getValueState("since", "day date")
-
-    def _alert(self, order_id: str, since: dt.date) -> Row:
-        return Row(order_id=order_id, pending_since=since, alert_date=since + self.days)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        last: dict[dt.date, tuple] = {}  # of each day, the record that arrived last
-        for row in rows:
-            arrival = tuple((v is not None, v) for v in row.arrival.values())  # NULL is the smallest
-            if row.day not in last or arrival > last[row.day][0]:
-                last[row.day] = (arrival, row.pending)
-        before = since = self.since.get()[0] if self.since.exists() else None
-        alerts = []
-        for day in sorted(last):
-            if since and day > since + self.days:
-                alerts.append(self._alert(key[0], since))
-                since = None
-            if not last[day][1]:
-                since = None
-            elif since is None:
-                since = day
-        if since != before:
-            if before:
-                self.handle.deleteTimer(_millis(before + self.days))
-                self.since.clear()
-            if since:
-                self.since.update((since,))
-                self.handle.registerTimer(_millis(since + self.days))
-        return iter(alerts)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        since = self.since.get()[0]
-        self.since.clear()
-        return iter([self._alert(key[0], since)])
-
-    def close(self) -> None:
-        pass
-
-
-def stuck_orders(bronze: DataFrame, days: int = 7) -> DataFrame:
-    """A row per wait of ``days`` days, from a stream of bronze order records.
+# The open waits, and one row without an order for the newest day seen.
+WAITS = StructType([StructField("order_id", StringType()), StructField("since", DateType())])
+
+
+def _waits_over_days(records: Column, days: int) -> Column:
+    """From an order's (day, pending) records in ascending order: ``since``, the day on which
+    a wait began that is still open, and ``stuck``, the days on which those began that took too long."""
+    nothing = F.struct(F.lit(None).cast("date").alias("since"), F.array().cast("array<date>").alias("stuck"))
+
+    def step(so_far: Column, record: Column) -> Column:
+        over = F.coalesce(record.day > F.date_add(so_far.since, days), F.lit(False))
+        still_open = F.when(~over, so_far.since)
+        return F.struct(F.when(record.pending, F.coalesce(still_open, record.day)).alias("since"),
+                        F.when(over, F.array_append(so_far.stuck, so_far.since)).otherwise(so_far.stuck).alias("stuck"))
+
+    return F.aggregate(records, nothing, step)
+
+
+def order_waits(records: DataFrame, open_waits: DataFrame, before: dt.date | None, now: dt.date | None,
+                days: int = 7) -> DataFrame:
+    """``order_id``, ``since`` and ``stuck`` of the orders that wait at the end of the day
+    ``now`` or whose wait has reached ``days`` days, from the bronze records of the days
+    after ``before`` and the waits open then.
 
     A wait begins on the first load date that leaves an order pending, and ends without an
-    alert if another status arrives up to the day of the alert. Records without a valid load
-    date, without an order id or with an unknown status don't count, but any record with a
-    load date moves time on."""
-    day = F.try_to_date(F.col("load_date"), "yyyy-MM-dd")
-    dated = (silver.prepare_orders(bronze).withColumn("day", day).where("day is not null")
-             .withColumn("time", F.timestamp_seconds(F.unix_date("day") * 86_400)).withWatermark("time", "0 seconds"))
-    known = F.col("order_id").isNotNull() & F.col("status_std").isin(silver.ALLOWED_STATUSES)
-    # The condition names the time, so that Spark applies it after it has taken note of the time.
-    kept = dated.where(F.when(F.col("time") >= F.lit(dt.datetime(1, 1, 2, tzinfo=dt.timezone.utc)), known))
-    records = kept.select("order_id", "time", "day", (F.col("status_std") == "pending").alias("pending"),
-                          F.struct(*silver.ARRIVAL, *silver.ORDER_TIE_BREAK).alias("arrival"))
-    return records.groupBy("order_id").transformWithState(PendingWaits(days), ALERTS, "Append", "EventTime")
+    alert if another status arrives up to the day of the alert. Records without an order id
+    or with an unknown status don't count."""
+    known = (silver.prepare_orders(records).where(F.col("order_id").isNotNull() & F.col("status_std").isin(silver.ALLOWED_STATUSES))
+             .where(F.lit(True) if before is None else F.col("day") > F.lit(before)))
+    arrival = F.struct(*silver.ARRIVAL, *silver.ORDER_TIE_BREAK)
+    arrived = known.select("order_id", "day", (F.col("status_std") == "pending").alias("pending"), arrival.alias("arrival"))
+    # An open wait counts as a pending record of the day on which it began.
+    waiting = open_waits.select("order_id", F.col("since").alias("day"), F.lit(True).alias("pending"),
+                                F.lit(None).cast(arrived.schema["arrival"].dataType).alias("arrival"))
+    # Dealt out by order once, for both groupings.
+    daily = (arrived.unionByName(waiting).repartition("order_id").groupBy("order_id", "day")
+             .agg(F.max(F.struct("arrival", "pending")).alias("last")))
+    found = daily.groupBy("order_id").agg(F.sort_array(F.collect_list(F.struct("day", F.col("last.pending").alias("pending")))).alias("records"))
+    found = found.select("order_id", _waits_over_days(F.col("records"), days).alias("waits")).select("order_id", "waits.*")
+    due = F.date_add("since", days) <= F.lit(now)
+    return found.select("order_id", F.when(~due, F.col("since")).alias("since"),
+                        F.when(due, F.array_append("stuck", F.col("since"))).otherwise(F.col("stuck")).alias("stuck")
+                        ).where("since is not null or size(stuck) > 0")
 
 
 def start_stuck_order_alerts(spark: SparkSession, bronze_src: str, alerts_path: str, checkpoint: str,
                              days: int = 7, files_per_batch: int = 8) -> StreamingQuery:
     """Append an alert to ``alerts_path`` for each order that stays pending for ``days`` days.
 
-    Load dates must arrive in order, each in one file. The table's own log keeps a batch
-    that is repeated after a restart from raising its alerts twice."""
+    Load dates must arrive in order, each in one file. Those that are no date are ignored. A
+    batch that is repeated after a restart replaces its alerts, so none is raised twice."""
+    day = F.try_to_date(F.col("load_date"), "yyyy-MM-dd")
     stream = (spark.readStream.schema(schemas.BRONZE_ORDERS).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(bronze_src))
-    earlier = spark.conf.get(STORE)
-    spark.conf.set(STORE, TIMER_STORE)  # the query keeps the settings it starts with
-    try:
-        return (stuck_orders(stream, days).writeStream.format("parquet").option("checkpointLocation", checkpoint)
-                .trigger(availableNow=True).start(alerts_path))
-    finally:
-        spark.conf.set(STORE, earlier)
+              .parquet(bronze_src).select(*silver.RAW_ORDER_COLUMNS, *silver.ARRIVAL, day.alias("day")).where("day is not null"))
+    waits_path = f"{checkpoint.rstrip('/')}_waits"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        earlier = spark.createDataFrame([], WAITS)
+        if batch_id:
+            earlier = spark.read.schema(WAITS).parquet(f"{waits_path}/turn={(batch_id - 1) % 2}")
+        before = earlier.where("order_id is null").agg(F.max("since")).first()[0]
+        now = max((d for d in (before, batch.agg(F.max("day")).first()[0]) if d), default=None)
+        waits = order_waits(batch, earlier.where("order_id is not null"), before, now, days).persist()
+        alerts = waits.select("order_id", F.explode("stuck").alias("pending_since"))
+        state.write_batch(alerts.withColumn("alert_date", F.date_add("pending_since", days)), alerts_path, batch_id)
+        left = waits.where("since is not null").select("order_id", "since")
+        left.unionByName(spark.createDataFrame([(None, now)], WAITS)).write.mode("overwrite").parquet(f"{waits_path}/turn={batch_id % 2}")
+        waits.unpersist()
+
+    return (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
+def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
+    return state.read_all(spark, alerts_path, StructType.fromDDL(ALERTS))

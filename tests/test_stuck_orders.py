@@ -62,3 +62,11 @@ def test_alerts_equal_a_day_by_day_count(spark, workdir):
     alerts(spark, workdir)
     arrive(spark, f"{workdir}/in", {d: r for d, r in days.items() if d >= 21})
     assert alerts(spark, workdir) == expected(days)
+
+
+def test_nothing_is_remembered_of_orders_that_no_longer_wait(spark, workdir):
+    days = {0: [(i, "pending") for i in range(5)] + [(i, "completed") for i in range(5, 90)], 2: [(0, "completed")], 9: [(1, "pending")]}
+    arrive(spark, f"{workdir}/in", days)
+    assert alerts(spark, workdir) == expected(days) == [(str(i), 0, 7) for i in range(1, 5)]
+    kept = spark.read.schema(stuck_orders.WAITS).parquet(f"{workdir}/checkpoint_waits/turn=0").collect()
+    assert sorted((r.order_id or "", r.since) for r in kept) == [("", FIRST + dt.timedelta(9)), ("1", FIRST + dt.timedelta(9))]
