@@ -13,6 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from stratum import schemas
+from stratum.functions import blank_to_null
+from stratum.operators.dedup import DEFAULT_HOT_ROWS, hot_keys
 from stratum.operators.quality import classify
 from stratum.plans import silver
 from stratum.sources import storage
@@ -22,13 +24,15 @@ SEEN = StructType([StructField("order_id", StringType()), StructField("_seen", L
 
 
 def classify_batch(spark: SparkSession, batch: DataFrame, seen_root: str, batch_id: int) -> DataFrame:
-    prepared = silver.prepare_orders(batch.select(*silver.BRONZE_ORDER_COLUMNS))
-    ranked = silver.rank_orders(prepared)
+    orders = batch.select(*silver.BRONZE_ORDER_COLUMNS).withColumns({c: blank_to_null(c) for c in silver.ORDER_KEYS})
+    hot = hot_keys(orders, ["order_id"], DEFAULT_HOT_ROWS)[0]
     seen = state.read_before(spark, seen_root, SEEN, batch_id).groupBy("order_id").agg(F.sum("_seen").alias("_seen"))
-    ranked = (ranked.join(seen, "order_id", "left")
-              .withColumn("dup_rank", (F.col("dup_rank") + F.coalesce(F.col("_seen"), F.lit(0))).cast("int"))
-              .drop("_seen"))
-    return classify(ranked, silver.order_rules())
+    # Joined before they are ranked, orders are moved once for both. Rows without an id have no
+    # rank and stay out of it, as the join would bring them all together.
+    known = silver.rank_orders(orders.where(F.col("order_id").isNotNull()).join(seen, "order_id", "left"), hot=hot)
+    known = known.withColumn("dup_rank", (F.col("dup_rank") + F.coalesce(F.col("_seen"), F.lit(0))).cast("int")).drop("_seen")
+    unknown = orders.where(F.col("order_id").isNull()).withColumn("dup_rank", F.lit(None).cast("int"))
+    return classify(silver.prepare_orders(known.unionByName(unknown)), silver.order_rules())
 
 
 def start_silver(spark: SparkSession, bronze_src: str, lookup: DataFrame, curated_path: str, rejected_path: str,
