@@ -63,8 +63,9 @@ def refresh_dates(spark: SparkSession, curated_path: str, daily_path: str, categ
                   changed: DataFrame, database: str | None = None) -> None:
     """Recompute the order dates present in ``changed`` (such as newly appended
     curated rows) from all of silver and replace only those partitions. The
-    dates are matched by a semi-join, so they never pass through the driver."""
-    touched = countable_rows(changed).select("order_date").distinct()
+    dates, of which there are as many as calendar days, go to every task, so that
+    silver needn't be moved to match them."""
+    touched = F.broadcast(countable_rows(changed).select("order_date").distinct())
     curated = read_curated(spark, curated_path).join(touched, "order_date", "left_semi")
     storage.overwrite_partitioned(daily_product_sales(curated), daily_path, "order_date", dynamic=True)
     storage.overwrite_partitioned(category_sales(curated), category_path, "order_date", dynamic=True)

@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratum import schemas
+from stratum.plans import gold, silver
+from stratum.sources import storage
 from stratum.streaming import state
 from stratum.streaming.silver_stream import SEEN, classify_batch
 
@@ -34,3 +36,18 @@ def test_streamed_orders_are_moved_once_for_earlier_copies_and_rank(spark, workd
     found = classify_batch(spark, orders(spark, ["a", "b", "b", None, " "], "2026-01-02"), f"{workdir}/seen", 1)
     assert plan(found).count("Exchange hashpartitioning") == 2  # the orders, and the ids seen before
     assert sorted((r.order_id or "", r.dup_rank or 0) for r in found.collect()) == [("", 0), ("", 0), ("a", 3), ("b", 1), ("b", 2)]
+
+
+def test_refresh_of_order_dates_leaves_silver_where_it_is(spark, workdir, no_small_tables, monkeypatch):
+    history, new = orders(spark, ["a"], "2026-01-01"), orders(spark, ["a", "b"], "2026-01-02")
+    bronze = f"{workdir}/bronze"
+    storage.append_partitioned(history, bronze, "load_date")
+    products = spark.createDataFrame([], schemas.BRONZE_PRODUCTS)
+    added = silver.append_new_loads(spark, silver.read_bronze_orders(spark, bronze), new, products, f"{workdir}/c", f"{workdir}/r", "r")
+    storage.append_partitioned(new, bronze, "load_date")
+    assert "bronze" not in plan(added)  # what was added is read back, not worked out again
+    assert [r.order_id for r in added.collect()] == ["b"]
+    written = []
+    monkeypatch.setattr(storage, "overwrite_partitioned", lambda df, *a, **b: written.append(df))
+    gold.refresh_dates(spark, f"{workdir}/c", f"{workdir}/d", f"{workdir}/g", added)
+    assert len(written) == 2 and all("BroadcastHashJoin" in plan(df) and "SortMergeJoin" not in plan(df) for df in written)
