@@ -54,12 +54,14 @@ def repair_unknown_products(spark: SparkSession, curated_path: str, bronze_produ
     unknown = (F.col("product_name") == silver.UNKNOWN) & (F.col("category") == silver.UNKNOWN) & (F.col("brand") == silver.UNKNOWN)
     lookup = silver.product_lookup(bronze_products)
     repaired = curated.where(unknown).drop(*DETAILS).join(lookup, "product_id").select(*curated.columns)
-    loads = repaired.select(F.col("load_date").alias("_load")).distinct()
+    loads = F.broadcast(repaired.select(F.col("load_date").alias("_load")).distinct())  # calendar days
+    held = curated.join(loads, F.col("load_date").eqNullSafe(F.col("_load")), "left_semi")
+    # Only orders without details are looked up; the others stay where they are.
     renamed = lookup.withColumnsRenamed({c: f"_{c}" for c in DETAILS})
-    rows = curated.join(loads, F.col("load_date").eqNullSafe(F.col("_load")), "left_semi").join(renamed, "product_id", "left")
-    rows = rows.withColumns({c: F.when(unknown, F.coalesce(f"_{c}", c)).otherwise(F.col(c)) for c in DETAILS})
+    looked_up = held.where(unknown).join(renamed, "product_id", "left").withColumns({c: F.coalesce(f"_{c}", c) for c in DETAILS})
+    rows = held.where(~F.coalesce(unknown, F.lit(False))).unionByName(looked_up.select(*curated.columns))
     change = Change(spark)
-    if change.replace_partitions(rows.select(*curated.columns), curated_path, "load_date"):
+    if change.replace_partitions(rows, curated_path, "load_date"):
         changes.record(change, curated_path)
         change.commit()
     return repaired
