@@ -23,7 +23,7 @@ from stratum.sources import filesystem
 Fields = list[tuple[str, T.DataType]]
 ORDER_FIELDS = [n for n, _ in RAW_ORDER_FIELDS]
 PRODUCT_FIELDS = [n for n, _ in RAW_PRODUCT_FIELDS]
-_NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
+_NUMERIC_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE"]
 _V = "_v"
 
 
@@ -97,6 +97,10 @@ def is_object(line_col: str = "line") -> Column:
             & F.json_object_keys(F.concat(F.lit('{"v":'), line, F.lit("}"))).isNotNull())
 
 
+def _is_number(type_name: Column) -> Column:
+    return type_name.isin(_NUMERIC_TYPES) | type_name.startswith("DECIMAL")
+
+
 def _field(name: str) -> Column:
     return F.try_variant_get(F.col(_V), f"$.{name}", "variant")
 
@@ -119,12 +123,13 @@ def _text(name: str) -> Column:
 def text_field(name: str) -> Column:
     """A JSON string as its content; a number or boolean as its JSON text;
     NULL for objects, arrays, null and missing keys."""
-    return F.when(field_type(name).rlike(rf"^(STRING|BOOLEAN)$|{_NUMERIC_TYPE}"), raw_value_text(name))
+    t = field_type(name)
+    return F.when(t.isin("STRING", "BOOLEAN") | _is_number(t), raw_value_text(name))
 
 
 def _numeric_source(name: str) -> Column:
     t = field_type(name)
-    return F.when(t.rlike(_NUMERIC_TYPE) | (t == F.lit("STRING")), _text(name))
+    return F.when(_is_number(t) | (t == F.lit("STRING")), _text(name))
 
 
 def whole_int_field(name: str) -> Column:
@@ -142,7 +147,7 @@ def raw_value_text(name: str, line_col: str = "line") -> Column:
     text = _text(name)
     written = F.regexp_extract(line_col, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
     # a nested field of the same name may stand first: only the same number counts
-    same = field_type(name).rlike(_NUMERIC_TYPE) & (written.try_cast("double") == text.try_cast("double"))
+    same = _is_number(field_type(name)) & (written.try_cast("double") == text.try_cast("double"))
     return F.when(F.coalesce(same, F.lit(False)), written).otherwise(text)
 
 
@@ -164,12 +169,12 @@ def _staged_cleanup(df: DataFrame, names: list[str]) -> DataFrame:
 
 def _num_text(n: str) -> Column:
     t = F.col(f"_t_{n}")
-    return F.when(t.rlike(_NUMERIC_TYPE) | (t == F.lit("STRING")), F.col(f"_s_{n}"))
+    return F.when(_is_number(t) | (t == F.lit("STRING")), F.col(f"_s_{n}"))
 
 
 def _text_value(n: str, line_col: str) -> Column:
     t = F.col(f"_t_{n}")
-    return F.when(t.rlike(_NUMERIC_TYPE), raw_value_text(n, line_col)).when(t.rlike(r"^(STRING|BOOLEAN)$"), F.col(f"_s_{n}"))
+    return F.when(_is_number(t), raw_value_text(n, line_col)).when(t.isin("STRING", "BOOLEAN"), F.col(f"_s_{n}"))
 
 
 def _present(n: str) -> Column:
@@ -193,10 +198,9 @@ def parse_records(lines: DataFrame, fields: Fields, line_col: str = "line") -> D
     names = [n for n, _ in fields]
     df = _staged_fields(lines, names, line_col)
     obj = F.col("is_object")
-    values = {n: _converted(n, kind, line_col) for n, kind in fields}
-    bad = {n: _present(n) & v.isNull() for n, v in values.items()}
-    df = df.withColumns({n: F.when(obj, v) for n, v in values.items()}).withColumn(
-        "bad_fields", F.when(obj, F.array_compact(F.array(*[F.when(test, F.lit(n)) for n, test in bad.items()]))))
+    df = df.withColumns({n: F.when(obj, _converted(n, kind, line_col)) for n, kind in fields})
+    bad = [F.when(_present(n) & F.col(n).isNull(), F.lit(n)) for n in names]
+    df = df.withColumn("bad_fields", F.when(obj, F.array_compact(F.array(*bad))))
     typed = F.array(*[F.lit(n) for n, kind in fields if not isinstance(kind, T.StringType)]).cast("array<string>")
     corrupt = ~obj | F.coalesce(F.arrays_overlap("bad_fields", typed), F.lit(False))
     return _staged_cleanup(df.withColumn("_corrupt_record", F.when(corrupt, F.col(line_col))), names)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,6 +26,15 @@ def start_order_ingest(spark: SparkSession, src: str, bronze_path: str, checkpoi
     rows = lines.select(*landing.line_columns(spark, src))
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        # The reader packs many small files by number, the largest together: dealt out anew, the lines
+        # keep all tasks busy. They are used for their rows and for the list of files, and read once.
+        batch = batch.repartition(spark.sparkContext.defaultParallelism).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            append(batch)
+        finally:
+            batch.unpersist()
+
+    def append(batch: DataFrame) -> None:
         log = FileLog(spark, bronze_path, schemas.BRONZE_ORDERS)
         new, _ = log.new_files(batch)
         parsed = landing.parse_orders(landing.non_blank(new))

@@ -10,6 +10,7 @@ from stratum import schemas
 from stratum.plans import bronze
 from stratum.sources import landing, storage
 from stratum.sources.commits import Change
+from stratum.streaming import bronze_stream
 
 CLOCK = dt.datetime(2026, 4, 8, 10, tzinfo=dt.timezone.utc)
 
@@ -75,3 +76,12 @@ def test_table_filled_without_a_log(spark, workdir, load):
     assert load() == ["1"]
     land(workdir, "load_date=2026-01-02/b.json", "2")
     assert load() == ["1", "2"]
+
+
+def test_a_stream_reads_each_file_once(spark, workdir):
+    for i in range(3):
+        land(workdir, f"load_date=2026-01-0{i + 1}/{i}.json", *(f"{i}-{n}" for n in range(5)))
+    query = bronze_stream.start_order_ingest(spark, f"{workdir}/raw", f"{workdir}/orders", f"{workdir}/checkpoint", "run", files_per_batch=2)
+    query.awaitTermination()
+    assert sorted(p["numInputRows"] for p in query.recentProgress if p["numInputRows"]) == [5, 10]
+    assert storage.read_layer(spark, f"{workdir}/orders", schemas.BRONZE_ORDERS).count() == 15
