@@ -35,9 +35,14 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     groups = near_duplicate_classes(prints.select(F.col("row").alias("doc_id"), "fingerprint"), max_bits=3)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row")).alias("first")
     firsts = prints.groupBy("fingerprint").agg(first).join(groups, "fingerprint").select("component_id", "first.*")
-    kept = firsts.groupBy("component_id").agg(first).select("first.row")
+    kept = firsts.groupBy("component_id").agg(first).select("first.row", F.lit(True).alias("kept"))
+    # The keys of rows to drop, and of equal rows of which one stays, go to the texts: most texts needn't be moved.
+    counts = prints.groupBy("row").agg(F.count(F.lit(1)).alias("copies"))
+    listed = stored(counts.join(kept, "row", "left").where("kept is null or copies > 1").select("row", "kept"), "near-copies")
     packed = docs.select(key.alias("row"), F.struct("*").alias("doc"))
-    return packed.join(kept, "row").dropDuplicates(["row"]).select("doc.*")
+    single = packed.join(broadcast_if_small(listed.select("row"), 1_000_000), "row", "left_anti")
+    equal = packed.join(broadcast_if_small(listed.where("kept").select("row"), 1_000_000), "row", "left_semi")
+    return single.unionAll(equal.dropDuplicates(["row"])).select("doc.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

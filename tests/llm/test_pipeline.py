@@ -44,6 +44,18 @@ def test_pipeline(spark, corpus, items):
     assert corpus_pipeline.run(spark, root).count() == docs.count()
 
 
+def test_near_copies_go_without_moving_the_other_texts(spark):
+    rng = random.Random(22)
+    texts = [" ".join(prose(rng, 60)) for _ in range(40)]
+    rows = [(i, texts[i % 40]) for i in range(48)] + [(3, texts[3]), (None, texts[5]), (None, None), (None, None)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 4), "doc_id long, text string")
+    docs = docs.withColumn("part", F.spark_partition_id())
+    found = corpus_pipeline.keep_one_of_near_copies(spark, docs, "").withColumn("now", F.spark_partition_id()).collect()
+    assert sorted((r.doc_id is None, r.doc_id or 0, r.text) for r in found if r.text) == [(False, i, t) for i, t in enumerate(texts)]
+    assert [r.doc_id for r in found if r.text is None] == [None]
+    assert all(r.now == r.part for r in found if r.text and r.doc_id != 3)
+
+
 def test_short_and_missing_benchmark_items(spark):
     docs = frame(spark, [(1, "a text with an a in it"), (2, None)])
     for rows in ([], [(1, "a")], [(1, None), (2, " ")]):
