@@ -36,7 +36,7 @@ def append_partitioned(df: DataFrame, path: str, partition_col: str, rebalance:
         change = commits.Change(df.sparkSession)
         change.append(df, path, partition_col, rebalance)
         return change.commit()
-    (_balanced(df, partition_col, rebalance).write.mode("append")
+    (_balanced(df, partition_col, rebalance).write.mode("append").option("compression", "zstd")
      .partitionBy(partition_col).parquet(path))
 
 
@@ -48,7 +48,7 @@ def overwrite_partitioned(df: DataFrame, path: str, partition_col: str, dynamic:
         change = commits.Change(df.sparkSession)
         (change.replace_partitions if dynamic else change.replace)(df, path, partition_col)
         return change.commit()
-    (_balanced(df, partition_col, rebalance).write.mode("overwrite")
+    (_balanced(df, partition_col, rebalance).write.mode("overwrite").option("compression", "zstd")
      .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
      .partitionBy(partition_col).parquet(path))
 

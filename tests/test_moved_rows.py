@@ -51,3 +51,15 @@ def test_refresh_of_order_dates_leaves_silver_where_it_is(spark, workdir, no_sma
     monkeypatch.setattr(storage, "overwrite_partitioned", lambda df, *a, **b: written.append(df))
     gold.refresh_dates(spark, f"{workdir}/c", f"{workdir}/d", f"{workdir}/g", added)
     assert len(written) == 2 and all("BroadcastHashJoin" in plan(df) and "SortMergeJoin" not in plan(df) for df in written)
+
+
+def test_ranking_moves_only_rows_of_repeated_order_ids(spark, monkeypatch):
+    bronze = orders(spark, [*(f"o{i}" for i in range(500)), None, " "], "2026-01-01").unionByName(
+        orders(spark, [f"o{i}" for i in range(0, 500, 10)], "2026-01-02"))
+    want = silver.classify_orders(bronze)
+    moved, rank = [], silver.rank_orders
+    monkeypatch.setattr(silver, "rank_orders", lambda df, *a: moved.append(df) or rank(df, *a))
+    found, _, _ = silver.silver_frames(bronze, spark.createDataFrame([], schemas.BRONZE_PRODUCTS), "r")
+    assert sorted(r.order_id for r in moved[0].collect()) == sorted(2 * [f"o{i}" for i in range(0, 500, 10)])
+    shown = ["order_id", "load_date", "dup_rank", "rejection_reason"]
+    assert sorted(found.select(shown).collect(), key=str) == sorted(want.select(shown).collect(), key=str)
