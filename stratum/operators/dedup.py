@@ -16,7 +16,7 @@ DEFAULT_HOT_ROWS = 2_000_000
 # Upper bound on the number of hot keys kept on the driver.
 MAX_HOT_KEYS = 10_000
 _NULL_SPREAD = 4096
-# 64-bit words of the bit set that marks repeated keys; it goes to every task.
+# 64-bit words of the bit set that stands for a list of keys.
 _WORDS = 1 << 20
 
 
@@ -73,20 +73,24 @@ def arrival_rank(df: DataFrame, key: str, order: list[str | Column], rank_col: s
     return cold.unionByName(hot_ranked.select(*cold.columns))
 
 
-def split_repeated(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """(rows whose key surely occurs once or is NULL, all others).
-
-    Only hashes of the keys are moved to find the repeated ones. These set bits in a set of
-    fixed size, so a few single keys count as repeated, but never the other way round."""
-    spot = F.xxhash64(key)
-    word, bit = F.pmod(F.shiftright(spot, 6), F.lit(_WORDS)), spot.bitwiseAND(F.lit(63)).cast("int")
-    repeated = (df.where(F.col(key).isNotNull()).groupBy(spot.alias("_spot")).agg(F.count(F.lit(1)).alias("_n"))
-                .where("_n > 1"))
-    bits = (repeated.groupBy(F.pmod(F.shiftright("_spot", 6), F.lit(_WORDS)).alias("_word"))
+def split_by_hash(df: DataFrame, key: str, hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows whose key surely has none of ``hashes``, all others). ``hashes`` has one column,
+    with values of ``xxhash64``. They set bits in a set of fixed size that goes to every
+    task, so ``df`` stays where it is, and a few other rows come with those that match."""
+    spot, given = F.xxhash64(key), hashes.toDF("_spot")
+    bits = (given.groupBy(F.pmod(F.shiftright("_spot", 6), F.lit(_WORDS)).alias("_word"))
             .agg(F.expr("bit_or(shiftleft(1L, cast(_spot & 63 as int)))").alias("_bits")))
-    marked = df.join(F.broadcast(bits), word == F.col("_word"), "left")
-    is_repeated = F.col(key).isNotNull() & F.coalesce(F.getbit("_bits", bit) == 1, F.lit(False))
-    return marked.where(~is_repeated).select(*df.columns), marked.where(is_repeated).select(*df.columns)
+    marked = df.join(F.broadcast(bits), F.pmod(F.shiftright(spot, 6), F.lit(_WORDS)) == F.col("_word"), "left")
+    matches = F.coalesce(F.getbit("_bits", spot.bitwiseAND(F.lit(63)).cast("int")) == 1, F.lit(False))
+    return marked.where(~matches).select(*df.columns), marked.where(matches).select(*df.columns)
+
+
+def split_repeated(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """(rows whose key surely occurs once or is NULL, all others). Only hashes of the keys
+    are moved to find the repeated ones."""
+    repeated = (df.where(F.col(key).isNotNull()).groupBy(F.xxhash64(key).alias("_spot"))
+                .agg(F.count(F.lit(1)).alias("_n")).where("_n > 1"))
+    return split_by_hash(df, key, repeated.select("_spot"))
 
 
 def first_per_key(df: DataFrame, key: str, order: list[Column], keep: list[str] | None = None) -> DataFrame:

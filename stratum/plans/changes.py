@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from stratum import schemas
 from stratum.operators.aggregates import countable_rows
+from stratum.operators.dedup import split_by_hash
 from stratum.plans import gold
 from stratum.sources import commits, storage
 from stratum.sources.commits import Change
@@ -28,9 +29,22 @@ def feed_path(curated_path: str) -> str:
     return f"{curated_path.rstrip('/')}_changes"
 
 
+def _differing(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Hashes of the order ids that don't have one and the same row on both sides."""
+    row = F.xxhash64("order_id", *_COMPARED, *(F.col(c).isNull() for c in _COMPARED)).alias("row")
+    both = 1 + (1 << 32)  # one row before, one after
+    rows = [df.select(F.xxhash64("order_id").alias("id"), row, F.when(F.col("order_id").isNotNull(), F.lit(n)).otherwise(F.lit(0)).cast("long").alias("n"))
+            for df, n in ((before, 1), (after, 1 << 32))]
+    return rows[0].unionAll(rows[1]).groupBy("id").agg(F.bit_xor("row").alias("row"), F.sum("n").alias("n")).where(
+        (F.col("row") != 0) | (F.col("n") != both)).select("id")
+
+
 def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """One row per order whose curated row differs: 'insert', 'update' or 'delete', with its
     values before and after. The run that wrote a row makes no difference."""
+    # Most orders stay as they are: only hashes of these are moved.
+    differing = _differing(before, after)
+    before, after = (split_by_hash(df, "order_id", differing)[1] for df in (before, after))
     # A hash stands for the columns that the feed doesn't show, so they needn't be moved. Hashes skip NULLs: these are marked.
     rest = [c for c in _COMPARED if c not in _SHOWN]
     unshown = F.xxhash64(*rest, *(F.col(c).isNull() for c in rest)).alias("unshown")

@@ -24,14 +24,14 @@ def read_curated(spark: SparkSession, path: str) -> DataFrame:
     return storage.read_layer(spark, path, schemas.CURATED_ORDERS)
 
 
-def daily_product_sales(curated: DataFrame) -> DataFrame:
-    return sales_totals(countable_rows(curated), PRODUCT_KEYS)
+def daily_product_sales(curated: DataFrame, mostly_single: bool = False) -> DataFrame:
+    return sales_totals(countable_rows(curated), PRODUCT_KEYS, mostly_single=mostly_single)
 
 
-def category_sales(curated: DataFrame) -> DataFrame:
+def category_sales(curated: DataFrame, mostly_single: bool = False) -> DataFrame:
     """Computed from order rows, not from the product table, so an order is
     counted once per category and unknown products pool together."""
-    return sales_totals(countable_rows(curated), CATEGORY_KEYS)
+    return sales_totals(countable_rows(curated), CATEGORY_KEYS, mostly_single=mostly_single)
 
 
 def silver_to_gold(spark: SparkSession, curated_path: str, daily_path: str, category_path: str,
@@ -49,8 +49,8 @@ def write_gold(curated: DataFrame, daily_path: str, category_path: str,
                dates: list[dt.date] | None = None, rebuild: bool = False, database: str | None = None) -> None:
     if dates is not None:
         curated = curated.where(F.col("order_date").isin(list(dates)))
-    storage.overwrite_partitioned(daily_product_sales(curated), daily_path, "order_date", dynamic=not rebuild)
-    storage.overwrite_partitioned(category_sales(curated), category_path, "order_date", dynamic=not rebuild)
+    storage.overwrite_partitioned(daily_product_sales(curated, True), daily_path, "order_date", dynamic=not rebuild)
+    storage.overwrite_partitioned(category_sales(curated, True), category_path, "order_date", dynamic=not rebuild)
     if database:
         catalog.refresh_gold(curated.sparkSession, database)
 

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratum import schemas
-from stratum.plans import gold, silver
+from stratum.operators import aggregates
+from stratum.plans import changes, gold, silver
 from stratum.sources import storage
 from stratum.streaming import state
 from stratum.streaming.silver_stream import SEEN, classify_batch
@@ -63,3 +64,32 @@ def test_ranking_moves_only_rows_of_repeated_order_ids(spark, monkeypatch):
     assert sorted(r.order_id for r in moved[0].collect()) == sorted(2 * [f"o{i}" for i in range(0, 500, 10)])
     shown = ["order_id", "load_date", "dup_rank", "rejection_reason"]
     assert sorted(found.select(shown).collect(), key=str) == sorted(want.select(shown).collect(), key=str)
+
+
+def curated(spark, ids, quantity=1):
+    values = {"product_id": "p", "product_name": "n", "category": "c", "order_date": "2026-01-01", "quantity": quantity, "unit_price": 2.0, "order_amount": 2.0}
+    df = spark.createDataFrame([(i,) for i in ids], "order_id string")
+    return df.select([F.col("order_id") if f.name == "order_id" else F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in schemas.CURATED_ORDERS])
+
+
+def test_gold_moves_only_repeated_orders_to_count_them(spark, workdir, monkeypatch):
+    rows = curated(spark, [*(f"o{i}" for i in range(300)), "o1", "o1", "o2"])
+    moved, split = [], aggregates.split_repeated
+    monkeypatch.setattr(aggregates, "split_repeated", lambda *a: moved.append(split(*a)) or moved[-1])
+    gold.write_gold(rows, f"{workdir}/daily", f"{workdir}/category")
+    assert [sorted(r.order_id for r in repeated.collect()) for _, repeated in moved] == 2 * [["o1", "o1", "o1", "o2", "o2"]]
+    for path, schema in (("daily", schemas.DAILY_PRODUCT_SALES), ("category", schemas.CATEGORY_SALES)):
+        found = gold.read_gold(spark, f"{workdir}/{path}", schema).collect()
+        assert [(r.total_orders, r.total_quantity, r.total_sales) for r in found] == [(300, 303, 606.0)]
+
+
+def test_change_feed_moves_only_orders_that_differ(spark, monkeypatch):
+    same = [f"o{i}" for i in range(300)]
+    before = curated(spark, [*same, "gone", "changed", "twice", "twice"])
+    after = curated(spark, [*same, "new"]).unionByName(curated(spark, ["changed"], 5))
+    moved, split = [], changes.split_by_hash
+    monkeypatch.setattr(changes, "split_by_hash", lambda *a: moved.append(split(*a)) or moved[-1])
+    found = changes.row_changes(before, after)
+    assert sorted((r.order_id, r.change) for r in found.collect()) == [
+        ("changed", "update"), ("gone", "delete"), ("new", "insert"), ("twice", "delete"), ("twice", "delete")]
+    assert [sorted(r.order_id for r in differing.collect()) for _, differing in moved] == [["changed", "gone", "twice", "twice"], ["changed", "new"]]
